@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from reasonscope import profiles
 from reasonscope.functions.text import normalize_for_profile
 from reasonscope.operators import affect as affect_ops
-from reasonscope.operators import features, reports
+from reasonscope.operators import features, linear, reports, sampling
+from reasonscope.operators import metrics as metrics_ops
+from reasonscope.operators import split as split_ops
 from reasonscope.operators import model as model_ops
 from reasonscope.operators.decide import PREDICTION_FIELDS, classify, rank_reasons as rank
 from reasonscope.operators.training_set import build_training_set
 from reasonscope.plans import etl
 from reasonscope.plans import publish as pub
+from reasonscope.plans import train as train_ops
 from reasonscope.plans.store import PredictionStore
 from reasonscope.sources import storage
 from reasonscope.sources import tables as tbl
@@ -238,3 +241,98 @@ def build_training_set_hsp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_training_set_mlb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand-labelled Portuguese comments prepared for the MLB profile (validated and saved)."""
     return etl.training_dataset(spark, tables_dir, profiles.MLB)
+
+
+# ---- sampling and training -----------------------------------------------------------------
+
+def _whole_set_vectors(spark: SparkSession, tables_dir: str, profile="HSP"):
+    t = training_set(spark, tables_dir, profile)
+    vocab = features.fit_vocabulary(t, "row_id", "COMMENTS_PREPROCESADOS")
+    return t, vocab, features.training_vectors(t, "row_id", "COMMENTS_PREPROCESADOS", "y", vocab)
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """70/30 split of the prepared HSP training set keeping every class's share."""
+    t = training_set(spark, tables_dir, "HSP")
+    return split_ops.stratified_split(t, "row_id", "y", train_ops.TEST_FRACTION, train_ops.SEED).select("row_id", "y", "part")
+
+
+def smote_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact five nearest same-class neighbours of every prepared HSP training comment."""
+    _, _, vectors = _whole_set_vectors(spark, tables_dir)
+    return sampling.exact_neighbors(vectors)
+
+
+def smote_neighbors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate five nearest same-class neighbours (LSH candidates, exact distances)."""
+    _, _, vectors = _whole_set_vectors(spark, tables_dir)
+    return sampling.approx_neighbors(vectors)
+
+
+def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared HSP training vectors balanced by SMOTE."""
+    _, _, vectors = _whole_set_vectors(spark, tables_dir)
+    vectors = vectors.persist()
+    return sampling.smote(vectors, sampling.exact_neighbors(vectors), seed=train_ops.SEED)
+
+
+def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-vs-rest modified-Huber weights fitted on the whole prepared HSP training set."""
+    t, vocab, vectors = _whole_set_vectors(spark, tables_dir)
+    labels = train_ops.label_names(t)
+    vocab = vocab.persist()
+    weights, intercepts, _ = linear.fit(vectors, vocab, len(labels))
+    folder = storage.new_folder(spark, "linear-weights")
+    per_class = weights.select("term", F.posexplode("weights").alias("y", "weight"))
+    bias = spark.createDataFrame([(y, None, b) for y, b in enumerate(intercepts)], "y int, term string, weight double")
+    out = per_class.select(F.col("y").cast("int").alias("y"), "term", "weight").unionByName(bias)
+    out.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _train(spark: SparkSession, tables_dir: str, profile) -> train_ops.TrainingResult:
+    t = etl.training_dataset(spark, tables_dir, profile)
+    return train_ops.train_and_evaluate(spark, t, profile, storage.new_folder(spark, f"model-{profiles.get(profile).name.lower()}"))
+
+
+def train_and_evaluate_hsp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the HSP reason classifier and report hold-out F1 overall and per class."""
+    return _train(spark, tables_dir, "HSP").metrics
+
+
+def train_and_evaluate_mlb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the MLB reason classifier and report hold-out F1 overall and per class."""
+    return _train(spark, tables_dir, "MLB").metrics
+
+
+def model_report_on_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the stored HSP model on all prepared labelled comments."""
+    model = model_ops.load_stored(spark, tables_dir, "HSP")
+    t = training_set(spark, tables_dir, "HSP")
+    label_arr = F.array(*[F.lit(x) for x in model.labels])
+    pred = train_ops.predict_codes(model, t.select("categories", "COMMENTS_PREPROCESADOS")).select(
+        F.col("categories").alias("truth"), F.element_at(label_arr, F.col("pred_y") + 1).alias("pred")
+    )
+    return metrics_ops.report(pred, list(model.labels))
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save both stored models to model folders and load them back; returns the reloaded vocabulary."""
+    out = None
+    for name in ("HSP", "MLB"):
+        model = model_ops.load_stored(spark, tables_dir, name)
+        folder = model_ops.save(spark, model, storage.new_folder(spark, f"model-{name.lower()}"))
+        back = model_ops.load(spark, folder)
+        part = back.terms.select(F.lit(name).alias("PROFILE"), "TERM", "IDF", "WEIGHTS")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def train_then_score_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, run_ts=None, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Retrain the HSP model, then score and publish one day's batch with it."""
+    result = _train(spark, tables_dir, "HSP")
+    store = new_store(spark, tables_dir)
+    return pub.score_and_publish(
+        spark, tbl.survey_responses(spark, tables_dir), store, result.model, as_of,
+        run_ts or default_run_ts(as_of), tag,
+    )

@@ -13,7 +13,7 @@ one aggregation, and joined to a vocabulary that is broadcast only when its size
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = "[A-Za-z0-9_]{2,}"
@@ -98,7 +98,24 @@ def tfidf(
         .agg(F.count(F.lit(1)).alias("count"), F.first("idf").alias("idf"))
         .withColumn("raw", F.col("count") * F.col("idf"))
     )
-    from pyspark.sql import Window
-
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
     return counted.select(id_col, "term", (F.col("raw") / norm).alias("weight"))
+
+
+def pack_vectors(weights: DataFrame, id_col: str) -> DataFrame:
+    """(id, terms, weights) sparse vectors, terms sorted; one row per id having a known term."""
+    return (
+        weights.groupBy(id_col)
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("_tw"))
+        .select(id_col, F.col("_tw.term").alias("terms"), F.col("_tw.weight").alias("weights"))
+    )
+
+
+def training_vectors(df: DataFrame, id_col: str, text_col: str, label_col: str, vocab: DataFrame) -> DataFrame:
+    """(id, label, terms, weights) for every row of ``df``; rows with no known term get empty arrays."""
+    packed = pack_vectors(tfidf(df, id_col, text_col, vocab), id_col)
+    return df.select(id_col, label_col).join(packed, id_col, "left").select(
+        id_col, label_col,
+        F.coalesce(F.col("terms"), F.array().cast("array<string>")).alias("terms"),
+        F.coalesce(F.col("weights"), F.array().cast("array<double>")).alias("weights"),
+    )
