@@ -127,3 +127,22 @@ def validate_non_empty(df: DataFrame, what: str = "batch") -> DataFrame:
     if df.isEmpty():
         raise EmptyBatchError(f"Expected a non-empty {what} but it has no rows.")
     return df
+
+
+def batch_sql(sites, as_of, lag_days: int = 3) -> str:
+    """The daily batch as SQL over ``survey_responses`` and ``prediction_history``."""
+    day = (as_date(as_of) - dt.timedelta(days=lag_days)).isoformat()
+    site_list = ", ".join(f"'{s}'" for s in sites)
+    return f"""
+SELECT r.SITE, r.BUYER_ID AS CUST_ID, r.ORDER_ID, CAST(r.END_DATE AS DATE) AS END_DATE, r.NOTA_NPS,
+       r.NPS, r.DETRACTION_REASON_NPS AS DETRACTION_REASON, r.COMMENTS, r.SURVEY_ID
+FROM survey_responses r
+WHERE r.ROL = 'B' AND r.NPS = -1 AND r.SITE IN ({site_list})
+  AND CAST(r.END_DATE AS DATE) = DATE '{day}' AND r.COMMENTS IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM prediction_history p WHERE p.ORD_ORDER_ID = r.ORDER_ID)
+"""
+
+
+# The Spanish-site and Portuguese-site batches for the run of 2024-03-10, as SQL.
+EXTRACT_BATCH_HSP_SQL = batch_sql(("MLM", "MLA", "MLC", "MCO", "MPE", "MLU", "MEC"), "2024-03-10")
+EXTRACT_BATCH_MLB_SQL = batch_sql(("MLB",), "2024-03-10")

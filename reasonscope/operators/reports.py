@@ -14,14 +14,17 @@ from reasonscope.sources.tables import PREDICTION_COLUMNS
 
 
 def latest_versions(responses: DataFrame) -> DataFrame:
-    """One row per SURVEY_ID: its latest-loaded version. Ties are exact repeats, so any one will do.
+    """One row per SURVEY_ID: its latest-loaded version.
 
-    A survey has a handful of versions, so the shuffle on SURVEY_ID is even; the max-by
+    Rows tied on LOADED_AT should be exact repeats; if they are not, the largest row (columns
+    compared left to right, NULL smallest) wins, so the result never depends on row order.
+    A survey has a handful of versions, so the shuffle on SURVEY_ID is even, and the max
     aggregate keeps one row per key with partial aggregation before the exchange.
     """
+    cols = ["LOADED_AT"] + [c for c in responses.columns if c not in ("SURVEY_ID", "LOADED_AT")]
     return (
         responses.groupBy("SURVEY_ID")
-        .agg(F.max_by(F.struct(*[c for c in responses.columns if c != "SURVEY_ID"]), F.col("LOADED_AT")).alias("v"))
+        .agg(F.max(F.struct(*cols)).alias("v"))
         .select("SURVEY_ID", "v.*")
     )
 
@@ -148,3 +151,86 @@ def training_class_counts(training_sets: dict) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+# ---- the same reports as SQL over tables named survey_responses and prediction_history ------
+
+_COMMENTED_DETRACTOR_SQL = (
+    "r.ROL = 'B' AND r.NPS = -1 AND r.SITE IN ('MLM', 'MLA', 'MLC', 'MCO', 'MPE', 'MLU', 'MEC', 'MLB') "
+    "AND r.COMMENTS IS NOT NULL"
+)
+
+DETRACTOR_COUNTS_BY_QUARTER_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY SURVEY_ID
+      ORDER BY LOADED_AT DESC, SITE DESC NULLS LAST, END_DATE DESC NULLS LAST, NPS DESC NULLS LAST,
+               COMMENTS DESC NULLS LAST) AS rn
+    FROM survey_responses) WHERE rn = 1)
+SELECT SITE, CAST(year(CAST(END_DATE AS DATE)) AS INTEGER) AS YEAR,
+       'Q' || CAST(quarter(CAST(END_DATE AS DATE)) AS VARCHAR) AS QUARTER,
+       count(*) AS surveys,
+       count(*) FILTER (WHERE NPS = -1) AS detractors,
+       count(*) FILTER (WHERE NPS = -1 AND COMMENTS IS NOT NULL) AS commented_detractors
+FROM latest GROUP BY 1, 2, 3
+"""
+
+LATE_RESPONSE_AUDIT_SQL = f"""
+SELECT r.SURVEY_ID, r.SITE, CAST(r.END_DATE AS DATE) AS END_DATE, r.LOADED_AT,
+       CAST(date_diff('day', CAST(r.END_DATE AS DATE) + 3, CAST(r.LOADED_AT AS DATE)) AS INTEGER) AS days_late,
+       EXISTS (SELECT 1 FROM prediction_history p WHERE p.ORD_ORDER_ID = r.ORDER_ID) AS scored
+FROM survey_responses r
+WHERE {_COMMENTED_DETRACTOR_SQL} AND CAST(r.LOADED_AT AS DATE) > CAST(r.END_DATE AS DATE) + 3
+"""
+
+UNSCORED_BACKLOG_SQL = f"""
+SELECT r.SITE, CAST(r.END_DATE AS DATE) AS END_DATE, count(*) AS rows, count(DISTINCT r.ORDER_ID) AS orders
+FROM survey_responses r
+WHERE {_COMMENTED_DETRACTOR_SQL}
+  AND NOT EXISTS (SELECT 1 FROM prediction_history p WHERE p.ORD_ORDER_ID = r.ORDER_ID)
+GROUP BY 1, 2
+"""
+
+DUPLICATE_PREDICTIONS_AUDIT_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM prediction_history GROUP BY ALL)
+SELECT ORD_ORDER_ID, sum(n) AS rows, count(*) AS distinct_rows,
+       min(AUD_INS_DTTM) AS first_ins, max(AUD_INS_DTTM) AS last_ins
+FROM d GROUP BY ORD_ORDER_ID HAVING sum(n) >= 2
+"""
+
+REASON_COUNTS_SQL = """
+SELECT DETRACTION_REASON_1 AS reason, count(*) AS count
+FROM prediction_history WHERE DETRACTION_REASON_1 IS NOT NULL
+GROUP BY 1 ORDER BY count DESC, reason ASC
+"""
+
+REASON_COUNTS_BY_DAY_SQL = """
+SELECT RESPONSE_END_DT, DETRACTION_REASON_1 AS reason, count(*) AS rows,
+       count(DISTINCT ORD_ORDER_ID) AS orders, avg(DETRACTION_REASON_1_PROB) AS mean_prob
+FROM prediction_history GROUP BY 1, 2
+"""
+
+PREVIEW_PREDICTIONS_SQL = """
+SELECT * FROM prediction_history
+ORDER BY ORD_ORDER_ID, AUD_INS_DTTM, COMMENT, DETRACTION_REASON_1_PROB LIMIT 5
+"""
+
+
+def null_profile_sql(tables: dict) -> str:
+    """One SELECT per column of each table, unioned: rows and NULL count."""
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+        f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls FROM {t}"
+        for t, cols in tables.items() for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = null_profile_sql({
+    "survey_responses": (
+        "SURVEY_ID", "ORDER_ID", "BUYER_ID", "ROL", "SITE", "NOTA_NPS", "NPS", "END_DATE", "LOADED_AT",
+        "DETRACTION_REASON_NPS", "SHIPPING_SELLER", "COMMENTS",
+    ),
+    "prediction_history": PREDICTION_COLUMNS,
+})
