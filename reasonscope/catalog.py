@@ -23,11 +23,12 @@ from reasonscope.operators import split as split_ops
 from reasonscope.operators import model as model_ops
 from reasonscope.operators.decide import PREDICTION_FIELDS, classify, rank_reasons as rank
 from reasonscope.operators.training_set import build_training_set
+from reasonscope.plans import backfill as backfill_ops
 from reasonscope.plans import etl
 from reasonscope.plans import publish as pub
 from reasonscope.plans import train as train_ops
 from reasonscope.plans.store import PredictionStore
-from reasonscope.sources import storage
+from reasonscope.sources import delimited, storage
 from reasonscope.sources import tables as tbl
 
 DEFAULT_AS_OF = dt.date(2024, 3, 10)
@@ -336,3 +337,56 @@ def train_then_score_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
         spark, tbl.survey_responses(spark, tables_dir), store, result.model, as_of,
         run_ts or default_run_ts(as_of), tag,
     )
+
+
+# ---- ranges, restarts, exports, entry point ------------------------------------------------
+
+DEFAULT_FIRST = dt.date(2024, 2, 1)
+DEFAULT_LAST = dt.date(2024, 6, 30)
+
+
+def backfill_scoring_range(
+    spark: SparkSession, tables_dir: str, first=DEFAULT_FIRST, last=DEFAULT_LAST, tag: str = DEFAULT_TAG,
+) -> DataFrame:
+    """The daily HSP publish for every run date of a range; returns all rows appended."""
+    model = model_ops.load_stored(spark, tables_dir, "HSP")
+    return backfill_ops.backfill(
+        spark, tbl.survey_responses(spark, tables_dir), new_store(spark, tables_dir), model, first, last, tag
+    )
+
+
+class _StopForRestart(RuntimeError):
+    pass
+
+
+def publish_restart_safe(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, run_ts=None, tag: str = DEFAULT_TAG,
+) -> DataFrame:
+    """The daily publish stopped at every step boundary in turn and restarted until it finishes;
+    returns the whole predictions table afterwards."""
+    store = new_store(spark, tables_dir)
+    model = model_ops.load_stored(spark, tables_dir, "HSP")
+    responses = tbl.survey_responses(spark, tables_dir)
+    run_ts = run_ts or default_run_ts(as_of)
+    for stop_at in ("scored", "staged", "before_append", "appended", None):
+        def hook(step, stop_at=stop_at):
+            if step == stop_at:
+                raise _StopForRestart(step)
+
+        try:
+            pub.score_and_publish(spark, responses, store, model, as_of, run_ts, tag, hook=hook)
+        except _StopForRestart:
+            continue
+    return store.read(spark)
+
+
+def export_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the predictions table as pipe-delimited text with a header and read it back."""
+    folder = storage.new_folder(spark, "export")
+    delimited.write_delimited(tbl.prediction_history(spark, tables_dir), folder)
+    return delimited.read_delimited(spark, folder, tbl.PREDICTIONS)
+
+
+def run_etl_task(spark: SparkSession, tables_dir: str, step: str = "BATCH_DATA", site: str = "MLA", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Entry point of the data steps: extract the scoring batch or build the training set."""
+    return etl.run_task(spark, tables_dir, step, site, as_of)
