@@ -21,6 +21,7 @@ from reasonscope.operators import features, linear, reports, sampling
 from reasonscope.operators import metrics as metrics_ops
 from reasonscope.operators import split as split_ops
 from reasonscope.operators import model as model_ops
+from reasonscope.operators.parallel import spread
 from reasonscope.operators.decide import PREDICTION_FIELDS, classify, rank_reasons as rank
 from reasonscope.operators.training_set import build_training_set
 from reasonscope.plans import backfill as backfill_ops
@@ -65,13 +66,13 @@ def extract_batch_mlb(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
 
 def _profile_comments(spark, tables_dir, profile) -> DataFrame:
     r = tbl.survey_responses(spark, tables_dir)
-    return r.where(F.col("COMMENTS").isNotNull() & F.col("SITE").isin(list(profile.sites)))
+    return spread(r.where(F.col("COMMENTS").isNotNull() & F.col("SITE").isin(list(profile.sites))))
 
 
 def normalize_text(spark: SparkSession, tables_dir: str, profile="HSP") -> DataFrame:
     """Every survey comment as the classifier of the profile reads it."""
     profile = profiles.get(profile)
-    r = tbl.survey_responses(spark, tables_dir).where(F.col("COMMENTS").isNotNull())
+    r = spread(tbl.survey_responses(spark, tables_dir).where(F.col("COMMENTS").isNotNull()))
     return r.select("SURVEY_ID", "COMMENTS", normalize_for_profile(F.col("COMMENTS"), profile).alias("NORMALISED"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from reasonscope.functions.text import normalize_for_profile
 from reasonscope.operators.features import VOCAB_BROADCAST_LIMIT, _vocab_side, terms
+from reasonscope.operators.parallel import spread
 
 PREDICTION_FIELDS = ("predicted_clase1", "predicted_clase1_proba", "predicted_clase2", "predicted_clase2_proba")
 OUTLIER_LABEL = "Outlier"
@@ -129,6 +130,7 @@ def outlier_prediction() -> Column:
 
 def rank_reasons(df: DataFrame, model, text_col: str = "COMMENTS", normalised_col: str | None = None) -> DataFrame:
     """``df`` plus a ``prediction`` struct from the raw model ranking (no phrases, no rules)."""
+    df = spread(df)
     if normalised_col is None:
         df = df.withColumn("_t", normalize_for_profile(F.col(text_col), model.profile))
         normalised_col = "_t"
@@ -142,7 +144,7 @@ def classify(df: DataFrame, model, text_col: str = "COMMENTS") -> DataFrame:
     with the profile's swap rules."""
     profile = model.profile
     t = F.col("_t")
-    df = df.withColumn("_t", normalize_for_profile(F.col(text_col), profile))
+    df = spread(df).withColumn("_t", normalize_for_profile(F.col(text_col), profile))
     phrases = list(profile.outlier_phrases)
     is_outlier = t.isin(phrases) if phrases else F.lit(False)
     scored = with_margins(df.withColumn("_outlier", is_outlier), model, "_t", skip=F.col("_outlier"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reasonscope.functions.text import normalize_for_profile
+from reasonscope.operators.parallel import spread
 
 
 def exclude_labels(df: DataFrame, label_col: str, excluded) -> DataFrame:
@@ -34,9 +35,9 @@ def encode_labels(df: DataFrame, label_col: str = "categories", code_col: str =
 def build_training_set(labelled: DataFrame, profile) -> DataFrame:
     """row_id, COMMENTS, categories, y, COMMENTS_PREPROCESADOS (lazy)."""
     label_col = profile.label_column
-    rows = exclude_labels(labelled, label_col, profile.excluded_labels).where(
+    rows = spread(exclude_labels(labelled, label_col, profile.excluded_labels).where(
         F.col("COMMENTS").isNotNull()
-    )
+    ))
     prepared = rows.select(
         F.col("LABEL_ID").alias("row_id"),
         F.col("COMMENTS"),
