@@ -1,9 +1,9 @@
 """Pipe-delimited text export of the predictions table, readable back into identical rows.
 
 Values holding the separator, double quotes, carriage returns or newlines are quoted (quotes
-doubled inside), white space is kept as it is, empty strings are written as ``""`` and NULLs as
-nothing, time stamps in whole seconds. Reading back uses the same options with the declared
-schema and multi-line records.
+doubled inside) and white space is kept as it is. Empty strings are written as ``""`` and NULLs
+as ``\\N``, so the two stay apart when read back; time stamps are written in whole seconds.
+Reading back uses the same options with the declared schema and multi-line records.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
