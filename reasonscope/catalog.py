@@ -21,7 +21,7 @@ from reasonscope.operators import features, linear, reports, sampling
 from reasonscope.operators import metrics as metrics_ops
 from reasonscope.operators import split as split_ops
 from reasonscope.operators import model as model_ops
-from reasonscope.operators.parallel import spread
+from reasonscope.operators.parallel import cut_lineage, spread
 from reasonscope.operators.decide import PREDICTION_FIELDS, classify, rank_reasons as rank
 from reasonscope.operators.training_set import build_training_set
 from reasonscope.plans import backfill as backfill_ops
@@ -274,7 +274,7 @@ def smote_neighbors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared HSP training vectors balanced by SMOTE."""
     _, _, vectors = _whole_set_vectors(spark, tables_dir)
-    vectors = vectors.persist()
+    vectors = cut_lineage(vectors)
     return sampling.smote(vectors, sampling.exact_neighbors(vectors), seed=train_ops.SEED)
 
 
@@ -282,8 +282,8 @@ def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-vs-rest modified-Huber weights fitted on the whole prepared HSP training set."""
     t, vocab, vectors = _whole_set_vectors(spark, tables_dir)
     labels = train_ops.label_names(t)
-    vocab = vocab.persist()
-    weights, intercepts, _ = linear.fit(vectors, vocab, len(labels))
+    vocab = cut_lineage(vocab)
+    weights, intercepts, _ = linear.fit(cut_lineage(vectors), vocab, len(labels))
     folder = storage.new_folder(spark, "linear-weights")
     per_class = weights.select("term", F.posexplode("weights").alias("y", "weight"))
     bias = spark.createDataFrame([(y, None, b) for y, b in enumerate(intercepts)], "y int, term string, weight double")

@@ -16,3 +16,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's checkpoint folder and continue from the saved copy.
+
+    Iterative jobs (training) act on the same data many times; a short plan keeps each action
+    cheap to plan, and a lost executor re-reads the saved copy instead of recomputing the text
+    normalisation and neighbour search behind it.
+    """
+    return df.checkpoint(eager=True)
