@@ -204,6 +204,11 @@ def reason_counts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reason_counts_by_day(tbl.prediction_history(spark, tables_dir))
 
 
+def reason_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mix of predicted first reasons, to spot shifts in why customers are unhappy."""
+    return reports.reason_share_by_week(tbl.prediction_history(spark, tables_dir))
+
+
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = reports.null_profile(spark.read.parquet(tbl.table_path(tables_dir, "survey_responses")), "survey_responses")
     b = reports.null_profile(spark.read.parquet(tbl.table_path(tables_dir, "prediction_history")), "prediction_history")

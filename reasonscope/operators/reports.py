@@ -6,7 +6,7 @@ aggregations run with map-side partial aggregation before their single shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reasonscope.operators.extract import quarter_label, response_date, response_year
@@ -153,6 +153,20 @@ def training_class_counts(training_sets: dict) -> DataFrame:
 
 
 
+
+def reason_share_by_week(predictions: DataFrame) -> DataFrame:
+    """Weekly mix of first reasons: rows, share of the week's rows and mean probability.
+
+    Weeks start on Monday of the response date. The share is computed on the aggregated table
+    (weeks x reasons rows), so its window never sees raw rows.
+    """
+    week = F.date_trunc("week", F.col("RESPONSE_END_DT")).cast("date")
+    per = predictions.groupBy(week.alias("week_start"), F.col("DETRACTION_REASON_1").alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("DETRACTION_REASON_1_PROB").alias("mean_prob")
+    )
+    total = F.sum("rows").over(Window.partitionBy("week_start"))
+    return per.select("week_start", "reason", "rows", (F.col("rows") / total).alias("share"), "mean_prob")
+
 # ---- the same reports as SQL over tables named survey_responses and prediction_history ------
 
 _COMMENTED_DETRACTOR_SQL = (
@@ -234,3 +248,12 @@ NULL_PROFILE_SQL = null_profile_sql({
     ),
     "prediction_history": PREDICTION_COLUMNS,
 })
+
+REASON_SHARE_BY_WEEK_SQL = """
+WITH per AS (
+  SELECT CAST(date_trunc('week', RESPONSE_END_DT) AS DATE) AS week_start, DETRACTION_REASON_1 AS reason,
+         count(*) AS rows, avg(DETRACTION_REASON_1_PROB) AS mean_prob
+  FROM prediction_history GROUP BY 1, 2)
+SELECT week_start, reason, rows, rows / sum(rows) OVER (PARTITION BY week_start) AS share, mean_prob
+FROM per
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("unscored_backlog", catalog.unscored_backlog, reports.UNSCORED_BACKLOG_SQL),
     ("duplicate_predictions_audit", catalog.duplicate_predictions_audit, reports.DUPLICATE_PREDICTIONS_AUDIT_SQL),
     ("reason_counts_by_day", catalog.reason_counts_by_day, reports.REASON_COUNTS_BY_DAY_SQL),
+    ("reason_share_by_week", catalog.reason_share_by_week, reports.REASON_SHARE_BY_WEEK_SQL),
     ("null_profile", catalog.null_profile, reports.NULL_PROFILE_SQL),
     ("attach_sentiment", catalog.attach_sentiment, affect.ATTACH_SENTIMENT_SQL),
     ("attach_negative_emotion", catalog.attach_negative_emotion, affect.ATTACH_NEGATIVE_EMOTION_SQL),
