@@ -29,14 +29,16 @@ OUTLIER_LABEL = "Outlier"
 
 def with_margins(
     df: DataFrame, model, text_col: str, skip: Column | None = None,
-    broadcast_limit: int = VOCAB_BROADCAST_LIMIT,
+    broadcast_limit: int = VOCAB_BROADCAST_LIMIT, carry: list[str] | None = None,
 ) -> DataFrame:
     """``df`` plus ``margins`` (array<double>, one per class code). Repeated rows stay repeated.
 
     Rows where ``skip`` is true get no terms (they are scored from the intercepts, cheaply).
+    ``carry`` names the columns kept in the result (all by default); helper columns left out
+    are not shuffled.
     """
     k = model.n_classes
-    cols = df.columns
+    cols = carry if carry is not None else df.columns
     row_type = df.select(F.struct(*cols).alias("r")).schema["r"].dataType
     text = F.col(text_col)
     if skip is not None:
@@ -134,9 +136,9 @@ def rank_reasons(df: DataFrame, model, text_col: str = "COMMENTS", normalised_co
     if normalised_col is None:
         df = df.withColumn("_t", normalize_for_profile(F.col(text_col), model.profile))
         normalised_col = "_t"
-    scored = with_margins(df, model, normalised_col)
-    out = scored.withColumn("prediction", top_two(F.col("margins"), model.labels)).drop("margins")
-    return out.drop("_t") if "_t" in out.columns else out
+    keep = [c for c in df.columns if c != "_t"]
+    scored = with_margins(df, model, normalised_col, carry=keep)
+    return scored.withColumn("prediction", top_two(F.col("margins"), model.labels)).drop("margins")
 
 
 def classify(df: DataFrame, model, text_col: str = "COMMENTS") -> DataFrame:
@@ -147,12 +149,13 @@ def classify(df: DataFrame, model, text_col: str = "COMMENTS") -> DataFrame:
     df = spread(df).withColumn("_t", normalize_for_profile(F.col(text_col), profile))
     phrases = list(profile.outlier_phrases)
     is_outlier = t.isin(phrases) if phrases else F.lit(False)
-    scored = with_margins(df.withColumn("_outlier", is_outlier), model, "_t", skip=F.col("_outlier"))
+    keep = [c for c in df.columns if c != "_t"] + ["_outlier"]
+    scored = with_margins(df.withColumn("_outlier", is_outlier), model, "_t", skip=F.col("_outlier"), carry=keep)
     ranked = top_two(F.col("margins"), model.labels)
     if profile.swap_rules:
         ranked = apply_swap_rules(ranked, profile.swap_rules)
     pred = F.when(F.col("_outlier"), outlier_prediction()).otherwise(ranked)
-    return scored.withColumn("prediction", pred).drop("margins", "_t", "_outlier")
+    return scored.withColumn("prediction", pred).drop("margins", "_outlier")
 
 
 def expand_prediction(df: DataFrame) -> DataFrame:
