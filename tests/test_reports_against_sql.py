@@ -38,7 +38,9 @@ def test_preview_is_first_five_in_order(spark, sf001):
     con = duck(sf001)
     got = [tuple(r) for r in catalog.preview_predictions(spark, sf001).collect()]
     want = con.execute(reports.PREVIEW_PREDICTIONS_SQL).fetchall()
-    key = lambda r: (r[0], r[14], r[3], r[6])
+    def key(r):
+        return (r[0], r[14], r[3], r[6])
+
     assert [key(r) for r in got] == [key(r) for r in want]
 
 
