@@ -36,6 +36,8 @@ from reasonscope.sources import storage
 WORD_END = "\n"
 #: Words whose lattice is computed together.
 LATTICE_CHUNK = 50_000
+#: Text of a pack. Larger packs repeat fewer words between them.
+PACK_BYTES = 32 << 20
 
 #: Prior weight of the lattice within a text, in words, and the discount of each word seen there.
 TEXT_STRENGTH, TEXT_DISCOUNT = 100.0, 0.85
@@ -142,7 +144,7 @@ def fit_pieces(words: DataFrame, pieces: list[str], rounds: int = 2) -> np.ndarr
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per run of documents: their words as numbers, and each word's training count."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", PACK_BYTES):
         found = split_words(batch.column("text"))
         held = batch.column("held").to_numpy(zero_copy_only=False).astype(bool)
         size = len(found.vocabulary)

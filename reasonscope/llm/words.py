@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20
 
 
 @dataclass
