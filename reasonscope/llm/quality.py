@@ -121,18 +121,22 @@ class FactorisationMachine:
 
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.3,
                   label_col: str = "quality", per_class: int = TEXTS_PER_CLASS, id_col: str = "doc_id",
-                  text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+                  text_col: str = "text", length_col: str = "n_chars", whole_rows: bool = False) -> DataFrame:
     """Probability that each whole text is of good quality, learned from labels of rows not held out.
 
-    Returns (doc_id, held_out, score, predicted). Metadata are the recorded length, or the text's
+    Returns (doc_id, held_out, score, predicted), and with ``whole_rows`` each row of ``docs`` as the
+    struct ``document``. Metadata are the recorded length, or the text's
     own where that is null. Null and empty texts are scored by statistics of zero; repeated rows are
     scored alike; without labels of both kinds every text counts as good. Other columns are
     ignored; an empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held"),
+    held = F.coalesce(held_out, F.lit(False))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), held.alias("held"),
                        F.col(text_col).alias("text"),
-                       F.coalesce(F.greatest(F.col(length_col), F.lit(0)), F.length(text_col), F.lit(0)).cast("double").alias("length"))
-    sample = training_sample(rows.filter("not held"), labels.withColumnRenamed(id_col, "id"), per_class, label_col,
+                       F.coalesce(F.greatest(F.col(length_col), F.lit(0)), F.length(text_col), F.lit(0))
+                       .cast("double").alias("length"),
+                       *([F.struct(*docs.columns).alias("document")] if whole_rows else []))
+    sample = training_sample(rows, labels.filter(~held).withColumnRenamed(id_col, "id"), per_class, label_col,
                              "id", "text", ["length"])
     given = sample.column("label").to_numpy()
     model = FactorisationMachine(len(STATISTICS) + WORD_BUCKETS, RANK)
@@ -149,6 +153,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
             score = 1 / (1 + np.exp(-np.clip(logits, -500, 500)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("held"), pa.array(score),
-                 pa.array((score >= threshold).astype(np.int32))], ["doc_id", "held_out", "score", "predicted"])
+                 pa.array((score >= threshold).astype(np.int32)), *([batch.column("document")] if whole_rows else [])],
+                ["doc_id", "held_out", "score", "predicted", *(["document"] if whole_rows else [])])
 
-    return rows.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
+    document = f", document {rows.schema['document'].dataType.simpleString()}" if whole_rows else ""
+    return rows.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int" + document)

@@ -151,17 +151,16 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 1200, batch: int = 64,
 
 def training_sample(docs: DataFrame, labels: DataFrame, per_class: int, label_col: str, id_col: str = "doc_id",
                     text_col: str = "text", also: tuple[str, ...] | list[str] = ()) -> pa.Table:
-    """Up to ``per_class`` texts of each label (0 or 1), the same ones on every run.
+    """Texts of up to ``per_class`` rows of each label (0 or 1), the same ones on every run.
 
-    The sample is bounded, so that the driver can hold it. Rows without a text or label are left out.
+    Rows are chosen from the labels alone; their number is bounded, so they can be broadcast and
+    the driver can hold their texts. Rows without a text or label are left out.
     """
-    labelled = (docs.select(F.col(id_col), F.col(text_col).alias("text"), *also)
-                .join(labels.select(id_col, F.col(label_col).cast("int").alias("label")).distinct(), id_col)
-                .filter("label in (0, 1) and text is not null")
-                .withColumn("order", F.xxhash64(id_col)))
-    first = Window.partitionBy("label").orderBy("order", id_col, "text")
-    return (labelled.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= per_class)
-            .orderBy("order", id_col, "text").select("text", "label", *also).toArrow())
+    first = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+              .filter("label in (0, 1)").withColumn("n", F.row_number().over(first)).filter(F.col("n") <= per_class))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *also).filter("text is not null")
+    return (texts.join(F.broadcast(chosen), "id").orderBy("n", "label", "text").select("text", "label", *also).toArrow())
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.7,
@@ -174,7 +173,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, thresho
     score is 0.5. Other columns are ignored; an empty table gives an empty result.
     """
     held = F.coalesce(held_out, F.lit(False))
-    sample = training_sample(docs.filter(~held), labels, per_class, label_col, id_col, text_col)
+    sample = training_sample(docs, labels.filter(~held), per_class, label_col, id_col, text_col)
     model = fit(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
