@@ -35,12 +35,14 @@ from reasonscope.sources import storage
 
 WORD_END = "\n"
 #: Words whose lattice is computed together.
-LATTICE_CHUNK = 50_000
+LATTICE_CHUNK = 20_000
 #: Text of a pack. Larger packs repeat fewer words between them.
 PACK_BYTES = 32 << 20
 
 #: Prior weight of the lattice within a text, in words, and the discount of each word seen there.
 TEXT_STRENGTH, TEXT_DISCOUNT = 100.0, 0.85
+#: Words of a pack that are scored at once; a longer text is scored whole.
+SCORED_WORDS = 1 << 19
 
 PACK_SCHEMA = ("ids array<long>, held array<boolean>, ends array<long>, tokens binary, "
                "words array<string>, counts array<long>")
@@ -224,26 +226,23 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_json: str, id_c
         pos = of_words.column("pos").to_numpy()
         n, log10_p = np.zeros(pos.max(initial=-1) + 1), np.zeros(pos.max(initial=-1) + 1)
         n[pos], log10_p[pos] = of_words.column("n").to_numpy(), of_words.column("log10_p").to_numpy()
-        row = {c: pack.column(c)[0] for c in ("ids", "held", "ends", "tokens")}
-        tokens, last = np.frombuffer(row["tokens"].as_py(), "<i4"), row["ends"].values.to_numpy()
-        base = np.log10(n + 0.1) - base_total
+        row_ids, row_held, last = (pack.column(c)[0].values for c in ("ids", "held", "ends"))
+        tokens, last = np.frombuffer(pack.column("tokens")[0].as_buffer(), "<i4"), last.to_numpy()
+        base, known_word = np.log10(n + 0.1) - base_total, (n > 0).astype(np.int64)
         starts, lengths = np.concatenate(([0], last[:-1])).astype(np.int64), np.diff(last, prepend=0)
-        filled = np.flatnonzero(lengths)
-
-        def per_text(values):
-            # Segment sums, not differences of one running sum: equal texts get equal scores.
-            sums = np.zeros(len(last), dtype=values.dtype)
-            if len(values):
-                sums[filled] = np.add.reduceat(values, starts[filled])
-            return sums
-
+        sums = np.zeros((3, len(last)))
+        for texts in np.split(np.arange(len(last)), np.flatnonzero(np.diff(starts // SCORED_WORDS)) + 1):
+            texts = texts[lengths[texts] > 0]
+            if len(texts):
+                own, first = tokens[starts[texts[0]] : last[texts[-1]]].astype(np.int64), starts[texts] - starts[texts[0]]
+                # Segment sums, not differences of one running sum: equal texts get equal scores.
+                for row, values in enumerate((known_word[own], base[own], _along_texts(own, first, lengths[texts], log10_p))):
+                    sums[row, texts] = np.add.reduceat(values, first)
         return pa.table({
-            "doc_id": row["ids"].values, "held_out": row["held"].values,
-            "n_tokens": lengths + 1,
-            "n_known": per_text((n > 0).astype(np.int64)[tokens]) + int(ends > 0),
+            "doc_id": row_ids, "held_out": row_held, "n_tokens": lengths + 1,
+            "n_known": sums[0].astype(np.int64) + int(ends > 0),
             "train_tokens": np.full(len(last), total, dtype=np.int64),
-            "base_score": per_text(base[tokens]) + math.log10(ends + 0.1) - base_total,
-            "score": per_text(_along_texts(tokens.astype(np.int64), starts, lengths, log10_p)) + end_score,
+            "base_score": sums[1] + math.log10(ends + 0.1) - base_total, "score": sums[2] + end_score,
         })
 
     return (packs.select("pack", "ids", "held", "ends", "tokens").groupBy("pack")
