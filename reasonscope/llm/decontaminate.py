@@ -32,6 +32,8 @@ COMMON = 0.01
 NEAR, COPIED, VERBATIM = 0.3, 0.6, 0.9
 #: An item's last words stand for its answer if it has none of its own.
 ANSWER_WORDS = 5
+#: Bytes of term numbers that are turned into latent vectors at once (four for a term).
+VECTOR_BYTES = 1 << 18
 MARKS = ".,;:!?()[]{}\"'*_-"
 
 RESULT_SCHEMA = "doc_id long, item_id long, cosine double, shared double, first_word long"
@@ -110,7 +112,7 @@ def _summed(encoded: DataFrame, width: int, height: int, add) -> np.ndarray:
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((height, width), dtype=np.float32)
-        for batch in batches:
+        for batch in slices(batches, "terms", VECTOR_BYTES):
             add(total, batch)
         parts = range(0, height, step)
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()),
@@ -218,11 +220,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         def run(batches: Iterator[pa.RecordBatch], items=items, latent=latent) -> Iterator[pa.RecordBatch]:
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
             names = ["doc_id", "item_id", "cosine", "shared", "first_word"]
-            for batch in batches:
-                for i in range(0, batch.num_rows, 1000):
-                    if matches := _search(items, latent, batch.slice(i, 1000)):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, k) for c, k in zip(zip(*matches, strict=True), kinds, strict=True)], names)
+            for batch in slices(batches, "terms", VECTOR_BYTES):
+                if matches := _search(items, latent, batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, k) for c, k in zip(zip(*matches, strict=True), kinds, strict=True)], names)
 
         found = found.union(encoded.mapInArrow(run, RESULT_SCHEMA))
     return found
