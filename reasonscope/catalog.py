@@ -98,14 +98,11 @@ def tfidf_features(spark: SparkSession, tables_dir: str, profile="HSP") -> DataF
     profile = profiles.get(profile)
     model = model_ops.load_stored(spark, tables_dir, profile)
     rows = _profile_comments(spark, tables_dir, profile).select(
-        F.monotonically_increasing_id().alias("_rk"), "SURVEY_ID", "LOADED_AT",
+        F.struct(F.monotonically_increasing_id().alias("n"), "SURVEY_ID", "LOADED_AT").alias("row"),
         normalize_for_profile(F.col("COMMENTS"), profile).alias("_t"),
     )
     vocab = model.vocabulary().select("term", "idf")
-    weights = features.tfidf(rows, "_rk", "_t", vocab)
-    return weights.join(rows.select("_rk", "SURVEY_ID", "LOADED_AT"), "_rk").select(
-        "SURVEY_ID", "LOADED_AT", "term", "weight"
-    )
+    return features.tfidf(rows, "row", "_t", vocab).select("row.SURVEY_ID", "row.LOADED_AT", "term", "weight")
 
 
 # ---- scoring -------------------------------------------------------------------------------

@@ -57,11 +57,11 @@ SYMBOL_TRANSLITERATIONS = {
 def _latin_letter_table() -> tuple[str, str]:
     """One-to-one letter folds for the Latin blocks, derived from Unicode decomposition.
 
-    Every code point from U+00C0 to U+024F whose compatibility decomposition starts with one
+    Every Latin letter (U+00C0 to U+024F, U+1E00 to U+1EFF, full-width forms) whose compatibility decomposition starts with one
     ASCII letter, followed only by combining marks, maps to that letter.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00), *range(0xFF21, 0xFF5B)):
         ch = chr(cp)
         if ch in LETTER_EXPANSIONS or ch in SYMBOL_TRANSLITERATIONS:
             continue

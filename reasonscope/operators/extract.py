@@ -125,7 +125,7 @@ def extract_batch(
 def validate_non_empty(df: DataFrame, what: str = "batch") -> DataFrame:
     """Raise before anything is written if a stage produced no rows."""
     if df.isEmpty():
-        raise EmptyBatchError(f"Expected a non-empty {what} but it has no rows.")
+        raise EmptyBatchError(f"The {what} must be non-empty, but nothing is left to process.")
     return df
 
 

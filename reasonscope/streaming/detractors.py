@@ -33,10 +33,6 @@ from reasonscope.plans import publish as pub
 from reasonscope.sources import storage
 from reasonscope.sources.tables import PREDICTIONS, SURVEY_RESPONSES
 
-# Exact repeats of a row share its LOADED_AT, so de-duplication state can be dropped once the
-# stream has moved this far past a row.
-DEDUP_WATERMARK = "7 days"
-
 
 def responses_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Survey answers arriving as Parquet files in ``folder``, with the declared schema."""
@@ -59,20 +55,16 @@ def scored_orders_snapshot(spark: SparkSession, predictions: DataFrame, checkpoi
 def unscored_detractors(stream: DataFrame, scored_orders: DataFrame, profile, keep=()) -> DataFrame:
     """Detractor comments of the profile's sites whose order is unscored (NULL matches nothing).
 
-    Exact repeated rows are emitted once. Scored orders are a static table joined to every
+    Exact repeated rows are emitted once, however late they arrive: the state keeps a checksum of
+    every row that passed the filters, and none is dropped for its age. Scored orders are a static table joined to every
     micro-batch; a NULL order never matches, so it is kept.
     """
-    # the watermark needs a zoned time stamp; it is derived from LOADED_AT, so repeats share it
-    deduped = (
-        stream.withColumn("_event", F.col("LOADED_AT").cast("timestamp"))
-        .withWatermark("_event", DEDUP_WATERMARK)
-        .dropDuplicates(list(SURVEY_RESPONSES.names) + ["_event"])
-        .drop("_event")
-    )
-    rows = deduped.where(
+    rows = stream.where(
         (F.col("ROL") == "B") & (F.col("NPS") == -1) & F.col("SITE").isin(list(profile.sites))
         & F.col("COMMENTS").isNotNull()
     )
+    whole_row = F.sha2(F.to_json(F.struct(*SURVEY_RESPONSES.names)), 256)
+    rows = rows.withColumn("_row", whole_row).dropDuplicates(["_row"]).drop("_row")
     rows = rows.join(scored_orders, "ORDER_ID", "left_anti")
     return project_batch(rows, keep)
 

@@ -1,6 +1,7 @@
 """Terms, vocabulary and TF-IDF weights on small hand-built rows."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,11 +51,26 @@ def test_tfidf_weights_and_norm(spark):
     assert 3 not in got
 
 
-def test_tfidf_features_query_norms(spark, sf001):
-    from reasonscope import catalog
+def test_tfidf_features_belong_to_their_survey(spark, sf001):
+    """Every (survey, load time, term, weight) against a calculation in plain Python."""
+    from collections import Counter
 
-    df = catalog.tfidf_features(spark, sf001)
-    sums = df.groupBy("SURVEY_ID", "LOADED_AT").agg(F.sum(F.col("weight") ** 2).alias("s"))
-    # exact repeats of a response give repeated rows, so a sum may be a multiple of 1
-    bad = sums.where(F.abs(F.col("s") - F.round("s")) > 1e-9).count()
-    assert bad == 0
+    from reasonscope import catalog
+    from reasonscope.functions.text import normalize_for_profile
+    from reasonscope.profiles import HSP
+    from reasonscope.sources import tables as tbl
+
+    idf = {r["TERM"]: r["IDF"] for r in spark.read.parquet(f"{sf001}/reason_model_terms.parquet")
+           .where("PROFILE = 'HSP'").collect()}
+    texts = (tbl.survey_responses(spark, sf001).where(F.col("SITE").isin(list(HSP.sites)) & F.col("COMMENTS").isNotNull())
+             .select("SURVEY_ID", "LOADED_AT", normalize_for_profile(F.col("COMMENTS"), HSP).alias("t")).collect())
+    want = Counter()
+    for row in texts:
+        words = re.findall("[A-Za-z0-9_]{2,}", row["t"])
+        counts = Counter(" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+        raw = {t: n * idf[t] for t, n in counts.items() if t in idf}
+        norm = math.sqrt(sum(v * v for v in raw.values()))
+        want.update((row["SURVEY_ID"], row["LOADED_AT"], t, round(v / norm, 6)) for t, v in raw.items())
+    got = Counter((r["SURVEY_ID"], r["LOADED_AT"], r["term"], round(r["weight"], 6))
+                  for r in catalog.tfidf_features(spark, sf001).collect())
+    assert len(want) > 1000 and got == want

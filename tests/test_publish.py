@@ -56,7 +56,7 @@ class Stop(RuntimeError):
     pass
 
 
-@pytest.mark.parametrize("stop_at", ["scored", "staged", "before_append", "appended"])
+@pytest.mark.parametrize("stop_at", ["scored", "staged", "before_append", "appended", "done"])
 def test_restart_after_stop(spark, sf001, stop_at):
     store, model, responses = _setup(spark, sf001)
     clean_store, _, _ = _setup(spark, sf001)
@@ -132,7 +132,8 @@ def test_export_odd_values(spark, tmp_path):
     rows = [
         (1, 2, 3, 'a|b "q"\r\nline', dt.date(2024, 1, 1), "", 0.1 + 0.2, "x", 1e-17, "", 1.0, " ", 1.0, "t", dt.datetime(2024, 1, 4, 2, 15, 21), dt.datetime(2024, 1, 4, 2, 15, 21), 0),
     ]
-    df = spark.createDataFrame(rows, tbl.PREDICTIONS)
+    rows += [(2, 2, 3, text, *rows[0][4:]) for text in ("\\N", "\\\\N", "N")]
+    df = spark.createDataFrame(rows, tbl.PREDICTIONS).coalesce(1)
     path = str(tmp_path / "export")
     delimited.write_delimited(df, path)
     back = delimited.read_delimited(spark, path, tbl.PREDICTIONS)
@@ -159,3 +160,29 @@ def test_model_load_fails_on_missing_part(spark, sf001):
     model.terms.write.parquet(f"{folder}/terms")
     with pytest.raises(model_ops.ModelFormatError):
         model_ops.load(spark, folder)
+
+
+def test_profiles_share_a_table_and_return_their_own_rows(spark, sf001):
+    store, model, responses = _setup(spark, sf001)
+    hsp = pub.score_and_publish(spark, responses, store, model, "2024-03-10", "2024-03-10 06:00:00", TAG)
+    n = hsp.count()
+    other = model_ops.load_stored(spark, sf001, "MLB")
+    mlb = pub.score_and_publish(spark, responses, store, other, "2024-03-10", "2024-03-10 06:00:00", TAG)
+    assert n > 0 and mlb.count() > 0
+    assert hsp.count() == n and store.appended(spark).count() == n + mlb.count()
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, sf001):
+    store, _, _ = _setup(spark, sf001)
+    rows = tbl.prediction_history(spark, sf001).withColumn("RESPONSE_END_DT", F.lit(dt.date(2024, 3, 7)))
+    part = F.pmod(F.xxhash64("ORD_ORDER_ID"), F.lit(3))
+    one_day = rows.where(part == 0).union(rows.where(part == 1)).union(rows.where(part == 2))  # three scans
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "16k")
+    try:
+        store.append(one_day)
+    finally:
+        spark.conf.set(size, before)
+    assert len(store.appended(spark).inputFiles()) > 1
+    assert store.appended(spark).count() == one_day.count()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reasonscope.functions import spanish_stemmer
-from reasonscope.functions.text import normalize_text
+from reasonscope.functions.text import fold_to_ascii, normalize_text
 
 # (input, normalised with the Spanish profile)
 CASES = [
@@ -61,3 +61,8 @@ def test_stemmer_word_pairs(word, stem):
 def test_stemmer_keeps_token_count():
     text = " caro  el envio "
     assert spanish_stemmer.stem_text(text).split(" ") == ["", "car", "", "el", "envi", ""]
+
+
+def test_letters_of_all_latin_blocks_fold(spark):
+    df = spark.createDataFrame([("Tiếng Việt ＡＢｃ",)], "t string")
+    assert df.select(fold_to_ascii(F.col("t"))).first()[0] == "Tieng Viet ABc"
