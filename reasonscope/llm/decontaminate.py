@@ -103,6 +103,23 @@ def _passages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate(terms), places, document, places // PASSAGE + (np.cumsum(length) - length)[document]
 
 
+def _sums(table: np.ndarray, rows: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Sums of ``table[rows]`` over the runs that start at ``heads``.
+
+    Runs are added up side by side, longest first: first members, then second members, and so on.
+    """
+    sizes = np.diff(heads, append=len(rows))
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = heads[order], sizes[order]
+    total = table[rows[starts]]
+    longer = np.searchsorted(-sizes, -np.arange(1, sizes[0]))
+    for i, count in enumerate(longer.tolist(), 1):
+        total[:count] += table[rows[starts[:count] + i]]
+    result = np.empty_like(total)
+    result[order] = total
+    return result
+
+
 def _summed(encoded: DataFrame, width: int, height: int, add) -> np.ndarray:
     """Sum over all tasks of the (height, width) matrices that ``add(matrix, batch)`` fills.
 
@@ -141,6 +158,7 @@ def latent_terms(encoded: DataFrame, terms: int, seed: int = 0) -> np.ndarray:
     weight = np.where((found > 0) & (found <= max(2, COMMON * passages)), 1 / np.sqrt(np.maximum(found, 1)), 0)
     rank = min(RANK + OVERSAMPLING, terms)
     test = np.random.default_rng(seed).normal(size=(terms, rank)).astype(np.float32)
+    weighted = test * weight[:, None].astype(np.float32)
 
     def sketch(total: np.ndarray, batch: pa.RecordBatch) -> None:
         term, _, _, passage = _passages(batch)
@@ -148,11 +166,12 @@ def latent_terms(encoded: DataFrame, terms: int, seed: int = 0) -> np.ndarray:
         term, passage = term[kept], passage[kept]
         if len(term):
             heads = np.flatnonzero(np.diff(passage, prepend=-1))
-            value = weight[term].astype(np.float32)[:, None]
-            projected = np.repeat(np.add.reduceat(test[term] * value, heads), np.diff(heads, append=len(term)), axis=0) * value
+            projected = _sums(weighted, term, heads)
+            row = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(term)))
             order = np.argsort(term, kind="stable")
             heads = np.flatnonzero(np.diff(term[order], prepend=-1))
-            total[term[order][heads]] += np.add.reduceat(projected[order], heads)
+            found_here = term[order][heads]
+            total[found_here] += weight[found_here, None] * _sums(projected, row[order], heads)
 
     # With C the terms' products over passages, C @ test spans C's leading directions, and C is
     # close to Y (test' Y)^-1 Y' for Y = C @ test.
@@ -164,24 +183,34 @@ def latent_terms(encoded: DataFrame, terms: int, seed: int = 0) -> np.ndarray:
     return (weight[:, None] * (basis @ directions[:, ::-1][:, :RANK])).astype(np.float32)
 
 
-def _search(items: Items, latent: np.ndarray, batch: pa.RecordBatch) -> list[tuple]:
-    """The best match of every document with every item that it contains."""
-    term, place, document, passage = _passages(batch)
-    informative = np.flatnonzero(latent[term].any(axis=1)) if len(term) < 1 << 16 else np.flatnonzero(latent.any(axis=1)[term])
-    if not len(informative):
-        return []
+def _search(items: Items, latent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The best match of every document with every item that it contains, batch by batch."""
+    informative = latent.any(axis=1)
     wanted = np.array([latent[t].sum(axis=0) for t in items.texts])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-12)
-    heads = informative[np.flatnonzero(np.diff(passage[informative], prepend=-1))]
-    own = np.add.reduceat(latent[term[informative]], np.searchsorted(informative, heads))
+    for batch in batches:
+        yield _matches(items, latent, informative, wanted, batch)
+
+
+def _matches(items: Items, latent: np.ndarray, informative: np.ndarray, wanted: np.ndarray,
+             batch: pa.RecordBatch) -> list[tuple]:
+    term, place, document, passage = _passages(batch)
+    telling = np.flatnonzero(informative[term])
+    if not len(telling):
+        return []
+    first = np.flatnonzero(np.diff(passage[telling], prepend=-1))
+    heads = telling[first]
+    own = _sums(latent, term[telling], first)
     number = passage[heads]
     # A passage with the next one, and with the one before where that has no terms of its own.
-    follows = np.append(np.diff(number) == 1, False)
-    pair = own.copy()
-    pair[follows] += own[1:][follows[:-1]]
+    follows = np.flatnonzero(np.diff(number) == 1)
+    products, squares = own @ wanted.T, np.einsum("ij,ij->i", own, own)
+    pair_products, pair_squares = products.copy(), squares.copy()
+    pair_products[follows] += products[follows + 1]
+    pair_squares[follows] += squares[follows + 1] + 2 * np.einsum("ij,ij->i", own[follows], own[follows + 1])
     best: dict[tuple[int, int], tuple] = {}
-    for vectors in (own, pair):
-        near = vectors @ wanted.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    for product, square in ((products, squares), (pair_products, pair_squares)):
+        near = product / np.sqrt(np.maximum(square, 1e-24))[:, None]
         for row, item in np.argwhere(near >= NEAR).tolist():
             a, b = np.searchsorted(passage, [number[row] - 1, number[row] + 3])
             a, b = max(a, np.searchsorted(document, document[heads[row]])), min(b, np.searchsorted(document, document[heads[row]], "right"))
@@ -220,8 +249,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         def run(batches: Iterator[pa.RecordBatch], items=items, latent=latent) -> Iterator[pa.RecordBatch]:
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
             names = ["doc_id", "item_id", "cosine", "shared", "first_word"]
-            for batch in slices(batches, "terms", VECTOR_BYTES):
-                if matches := _search(items, latent, batch):
+            for matches in _search(items, latent, slices(batches, "terms", VECTOR_BYTES)):
+                if matches:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, k) for c, k in zip(zip(*matches, strict=True), kinds, strict=True)], names)
 
