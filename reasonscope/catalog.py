@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reasonscope import profiles
 from reasonscope.functions.text import normalize_for_profile
 from reasonscope.operators import affect as affect_ops
-from reasonscope.operators import features, linear, reports, sampling
+from reasonscope.operators import answers, features, linear, reports, sampling
 from reasonscope.operators import metrics as metrics_ops
 from reasonscope.operators import split as split_ops
 from reasonscope.operators import model as model_ops
@@ -25,6 +25,7 @@ from reasonscope.operators.parallel import cut_lineage, spread
 from reasonscope.operators.decide import PREDICTION_FIELDS, classify, rank_reasons as rank
 from reasonscope.operators.training_set import build_training_set
 from reasonscope.plans import backfill as backfill_ops
+from reasonscope.plans import cleaning
 from reasonscope.plans import etl
 from reasonscope.plans import publish as pub
 from reasonscope.plans import train as train_ops
@@ -206,6 +207,34 @@ def reason_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reason_share_by_week(tbl.prediction_history(spark, tables_dir))
 
 
+def reason_share_by_site_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly mix of predicted first reasons per site, to see where complaints shift."""
+    return answers.reason_share_by_site_week(tbl.survey_responses(spark, tables_dir), tbl.prediction_history(spark, tables_dir))
+
+
+def rejected_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the daily publish sets aside per site and day, to find broken upstream loads."""
+    return answers.rejected_rows_report(
+        tbl.survey_responses(spark, tables_dir), tbl.prediction_history(spark, tables_dir), ALL_SITES
+    )
+
+
+def nps_points_lost_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score points that each predicted reason costs per site and month, to decide what to fix first."""
+    return answers.nps_points_lost_by_reason(tbl.survey_responses(spark, tables_dir), tbl.prediction_history(spark, tables_dir))
+
+
+def ticked_vs_predicted_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticked against predicted reasons, to watch the models without new labels."""
+    models = [model_ops.load_stored(spark, tables_dir, name) for name in ("HSP", "MLB")]
+    return answers.ticked_vs_predicted_reasons(tbl.survey_responses(spark, tables_dir), models)
+
+
+def clean_predictions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predictions table rewritten with each answer's latest prediction only."""
+    return cleaning.clean(spark, tbl.prediction_history(spark, tables_dir), storage.new_folder(spark, "cleaned-predictions"))
+
+
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = reports.null_profile(spark.read.parquet(tbl.table_path(tables_dir, "survey_responses")), "survey_responses")
     b = reports.null_profile(spark.read.parquet(tbl.table_path(tables_dir, "prediction_history")), "prediction_history")
@@ -277,7 +306,7 @@ def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prepared HSP training vectors balanced by SMOTE."""
     _, _, vectors = _whole_set_vectors(spark, tables_dir)
     vectors = cut_lineage(vectors)
-    return sampling.smote(vectors, sampling.exact_neighbors(vectors), seed=train_ops.SEED)
+    return sampling.smote(vectors, sampling.exact_neighbors(sampling.growing(vectors)), seed=train_ops.SEED)
 
 
 def train_linear(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,10 +10,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A scan of a big table already yields many partitions and passes through unchanged (no
     shuffle). A small table stored as a single row group would otherwise be normalised and
-    scored by one task, so it is redistributed round-robin (deterministic on retry).
+    scored by one task, so it is redistributed round-robin (deterministic on retry). The size is
+    the optimiser's estimate, which runs no job.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size < target * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
         return df.repartition(target)
     return df
 

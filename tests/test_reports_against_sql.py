@@ -3,7 +3,8 @@
 import pytest
 
 from reasonscope import catalog
-from reasonscope.operators import affect, extract, reports
+from reasonscope.operators import affect, answers, extract, reports
+from reasonscope.plans import cleaning
 
 from helpers import duck, duck_rows, spark_rows
 
@@ -16,6 +17,10 @@ CASES = [
     ("duplicate_predictions_audit", catalog.duplicate_predictions_audit, reports.DUPLICATE_PREDICTIONS_AUDIT_SQL),
     ("reason_counts_by_day", catalog.reason_counts_by_day, reports.REASON_COUNTS_BY_DAY_SQL),
     ("reason_share_by_week", catalog.reason_share_by_week, reports.REASON_SHARE_BY_WEEK_SQL),
+    ("reason_share_by_site_week", catalog.reason_share_by_site_week, answers.REASON_SHARE_BY_SITE_WEEK_SQL),
+    ("rejected_rows_report", catalog.rejected_rows_report, answers.REJECTED_ROWS_REPORT_SQL),
+    ("nps_points_lost_by_reason", catalog.nps_points_lost_by_reason, answers.NPS_POINTS_LOST_BY_REASON_SQL),
+    ("clean_predictions_table", catalog.clean_predictions_table, cleaning.CLEAN_PREDICTIONS_TABLE_SQL),
     ("null_profile", catalog.null_profile, reports.NULL_PROFILE_SQL),
     ("attach_sentiment", catalog.attach_sentiment, affect.ATTACH_SENTIMENT_SQL),
     ("attach_negative_emotion", catalog.attach_negative_emotion, affect.ATTACH_NEGATIVE_EMOTION_SQL),
