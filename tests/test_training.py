@@ -105,6 +105,21 @@ def test_approx_neighbors_recall(spark):
     assert hits / total >= 0.9
 
 
+def test_approx_neighbors_keep_their_recall_in_large_classes(spark, sf001):
+    """Small blocks give real comments as many blocks per class as a table many times as large."""
+    from pyspark.sql import functions as F
+
+    from reasonscope import catalog
+    from reasonscope.operators.parallel import cut_lineage
+
+    vectors = cut_lineage(catalog._whole_set_vectors(spark, sf001)[2])
+    largest = vectors.groupBy("y").count().agg(F.max("count")).first()[0]
+    farthest = sampling.exact_neighbors(vectors).groupBy("row_id").agg(F.max("distance").alias("cutoff"), F.count("*").alias("n"))
+    found = sampling.approx_neighbors(vectors, block=largest // 58)
+    near = found.join(farthest, "row_id").where("distance <= cutoff").count()
+    assert near / farthest.agg(F.sum("n")).first()[0] >= 0.9
+
+
 def test_smote_balances_and_stays_on_segment(spark):
     df, rows = _vectors(spark)
     df = df.where(F.col("y") == 1).unionByName(df.where(F.col("y") == 0).limit(20))
