@@ -27,7 +27,7 @@ from reasonscope.sources import storage
 ITEMS_PER_BLOCK, RANK, OVERSAMPLING = 200, 256, 16
 #: Words of a passage; candidates are pairs of neighbouring passages.
 PASSAGE = 32
-#: Terms in more than this share of passages say nothing about a passage.
+#: Terms in more than this share of passages say little about a passage.
 COMMON = 0.01
 NEAR, COPIED, VERBATIM = 0.3, 0.6, 0.9
 #: An item's last words stand for its answer if it has none of its own.
@@ -145,8 +145,24 @@ def _summed(encoded: DataFrame, width: int, height: int, add) -> np.ndarray:
         else np.zeros((height, width))
 
 
-def latent_terms(encoded: DataFrame, terms: int, seed: int = 0) -> np.ndarray:
+def telling_terms(found: np.ndarray, passages: float, texts: list[np.ndarray]) -> np.ndarray:
+    """Which terms describe passages, by the number of passages that each is found in.
+
+    These are the rare ones and the rarer half of each text's own: where a text leaked often, all of
+    its words are frequent.
+    """
+    telling = found <= max(2, COMMON * passages)
+    for text in texts:
+        own = np.unique(text[found[text] > 0])
+        if len(own):
+            telling[own[found[own] <= np.median(found[own])]] = True
+    return telling & (found > 0)
+
+
+def latent_terms(encoded: DataFrame, items: Items, seed: int = 0) -> np.ndarray:
     """Latent vector of each term, from a randomised decomposition of all passages."""
+    terms = len(items.number)
+
     def count(total: np.ndarray, batch: pa.RecordBatch) -> None:
         term, _, _, passage = _passages(batch)
         once = np.unique(passage * terms + term)
@@ -155,7 +171,7 @@ def latent_terms(encoded: DataFrame, terms: int, seed: int = 0) -> np.ndarray:
 
     counts = _summed(encoded, 2, terms, count)
     found, passages = counts[:, 0], counts[0, 1]
-    weight = np.where((found > 0) & (found <= max(2, COMMON * passages)), 1 / np.sqrt(np.maximum(found, 1)), 0)
+    weight = np.where(telling_terms(found, passages, items.texts), 1 / np.sqrt(np.maximum(found, 1)), 0)
     rank = min(RANK + OVERSAMPLING, terms)
     test = np.random.default_rng(seed).normal(size=(terms, rank)).astype(np.float32)
     weighted = test * weight[:, None].astype(np.float32)
@@ -244,7 +260,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         folder = storage.new_folder(spark, "benchmark-terms")
         _encode(docs, items.number, id_col, text_col).write.parquet(folder)
         encoded = spark.read.parquet(folder)
-        latent = latent_terms(encoded, len(items.number))
+        latent = latent_terms(encoded, items)
 
         def run(batches: Iterator[pa.RecordBatch], items=items, latent=latent) -> Iterator[pa.RecordBatch]:
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
