@@ -7,14 +7,14 @@ when words were changed. A candidate counts if it shares a long enough common su
 with the item, and, unless it is nearly verbatim, the item's answer.
 
 Texts are read once into term numbers. Each task adds its passages to a sketch whose size depends on
-the benchmark's vocabulary alone; the driver only sees the summed sketch. Large benchmarks are
-searched in blocks of items, so that each item can have a direction of its own.
+the benchmark's vocabulary alone; the driver only sees the summed sketch. Items longer than two
+passages are looked for by their parts and then compared as a whole. Large benchmarks are searched in
+blocks of items, so that each part can have a direction of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reasonscope.llm.words import slices, split_words
 from reasonscope.sources import storage
 
-ITEMS_PER_BLOCK, RANK, OVERSAMPLING = 200, 256, 16
+PARTS_PER_BLOCK, RANK, OVERSAMPLING = 200, 256, 16
 #: Words of a passage; candidates are pairs of neighbouring passages.
 PASSAGE = 32
 #: Terms in more than this share of passages say little about a passage.
@@ -43,6 +43,24 @@ def _terms(text: str) -> list[str]:
     return [t for w in text.split() if (t := w.lower().strip(MARKS))]
 
 
+def _parts(words: int) -> int:
+    return max(1, -(-words // (2 * PASSAGE)))
+
+
+def _blocks(rows: Iterator) -> Iterator[list]:
+    """Benchmark rows in blocks of ``PARTS_PER_BLOCK`` parts at most; a longer item has its own."""
+    block, size = [], 0
+    for row in rows:
+        parts = _parts(len(row.text.split()))
+        if block and size + parts > PARTS_PER_BLOCK:
+            yield block
+            block, size = [], 0
+        block.append(row)
+        size += parts
+    if block:
+        yield block
+
+
 class Items:
     """A block of benchmark items, as numbers of the terms they use."""
 
@@ -55,6 +73,10 @@ class Items:
             for term in terms + answer:
                 self.number.setdefault(term, len(self.number))
         self.texts = [np.array([self.number[t] for t in terms]) for terms, _ in texts]
+        #: Items in parts of two passages at most, and the number of each item's first part.
+        parts = [np.array_split(text, _parts(len(text))) for text in self.texts]
+        self.parts = [part for own in parts for part in own]
+        self.first_part = np.cumsum([0] + [len(own) for own in parts[:-1]])
         self.answers = [{self.number[t] for t in answer} for _, answer in texts]
         self.masks: list[dict[int, int]] = [{} for _ in texts]
         for masks, text in zip(self.masks, self.texts, strict=True):
@@ -171,7 +193,7 @@ def latent_terms(encoded: DataFrame, items: Items, seed: int = 0) -> np.ndarray:
 
     counts = _summed(encoded, 2, terms, count)
     found, passages = counts[:, 0], counts[0, 1]
-    weight = np.where(telling_terms(found, passages, items.texts), 1 / np.sqrt(np.maximum(found, 1)), 0)
+    weight = np.where(telling_terms(found, passages, items.parts), 1 / np.sqrt(np.maximum(found, 1)), 0)
     rank = min(RANK + OVERSAMPLING, terms)
     test = np.random.default_rng(seed).normal(size=(terms, rank)).astype(np.float32)
     weighted = test * weight[:, None].astype(np.float32)
@@ -202,7 +224,7 @@ def latent_terms(encoded: DataFrame, items: Items, seed: int = 0) -> np.ndarray:
 def _search(items: Items, latent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
     """The best match of every document with every item that it contains, batch by batch."""
     informative = latent.any(axis=1)
-    wanted = np.array([latent[t].sum(axis=0) for t in items.texts])
+    wanted = np.array([latent[t].sum(axis=0) for t in items.parts])
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-12)
     for batch in batches:
         yield _matches(items, latent, informative, wanted, batch)
@@ -224,11 +246,13 @@ def _matches(items: Items, latent: np.ndarray, informative: np.ndarray, wanted:
     pair_products, pair_squares = products.copy(), squares.copy()
     pair_products[follows] += products[follows + 1]
     pair_squares[follows] += squares[follows + 1] + 2 * np.einsum("ij,ij->i", own[follows], own[follows + 1])
+    # A short item is sought in four passages, a longer one in four more for each passage beyond two.
+    beyond = [2 * max(0, -(-len(text) // PASSAGE) - 2) for text in items.texts]
     best: dict[tuple[int, int], tuple] = {}
     for product, square in ((products, squares), (pair_products, pair_squares)):
-        near = product / np.sqrt(np.maximum(square, 1e-24))[:, None]
+        near = np.maximum.reduceat(product / np.sqrt(np.maximum(square, 1e-24))[:, None], items.first_part, axis=1)
         for row, item in np.argwhere(near >= NEAR).tolist():
-            a, b = np.searchsorted(passage, [number[row] - 1, number[row] + 3])
+            a, b = np.searchsorted(passage, [number[row] - 1 - beyond[item], number[row] + 3 + beyond[item]])
             a, b = max(a, np.searchsorted(document, document[heads[row]])), min(b, np.searchsorted(document, document[heads[row]], "right"))
             around = term[a:b].tolist()
             shared = items.shared(item, around)
@@ -253,7 +277,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     rows = (benchmark.filter("text is not null")
             .select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).toLocalIterator())
     found = spark.createDataFrame([], RESULT_SCHEMA)
-    while block := list(islice(rows, ITEMS_PER_BLOCK)):
+    for block in _blocks(rows):
         items = Items(block)
         if not items.ids:
             continue
