@@ -4,7 +4,7 @@ Documents are cut into passages, described by the benchmark's terms with inverse
 weights. A randomised singular value decomposition over all passages gives terms a latent space in
 which words that occur together lie together; passages near an item in it are candidates, also
 when words were changed. A candidate counts if it shares a long enough common subsequence of words
-with the item, and, unless it is nearly verbatim, the item's answer.
+with the item, and, unless it is nearly verbatim, the item's answer where the benchmark states one.
 
 Texts are read once into term numbers. Each task adds its passages to a sketch whose size depends on
 the benchmark's vocabulary alone; the driver only sees the summed sketch. Items longer than two
@@ -30,8 +30,6 @@ PASSAGE = 32
 #: Terms in more than this share of passages say little about a passage.
 COMMON = 0.01
 NEAR, COPIED, VERBATIM = 0.3, 0.6, 0.9
-#: An item's last words stand for its answer if it has none of its own.
-ANSWER_WORDS = 5
 #: Bytes of term numbers that are turned into latent vectors at once (four for a term).
 VECTOR_BYTES = 1 << 18
 MARKS = ".,;:!?()[]{}\"'*_-"
@@ -67,7 +65,7 @@ class Items:
     def __init__(self, rows: list):
         rows = [(r.item_id, _terms(r.text), _terms(r.answer or "")) for r in rows]
         self.ids = [item for item, terms, _ in rows if terms]
-        texts = [(terms, answer or terms[-ANSWER_WORDS:]) for _, terms, answer in rows if terms]
+        texts = [(terms, answer) for _, terms, answer in rows if terms]
         self.number: dict[str, int] = {}
         for terms, answer in texts:
             for term in terms + answer:
