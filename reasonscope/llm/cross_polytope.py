@@ -3,7 +3,9 @@
 A pseudo-rotation (random signs and a fast Hadamard transform, three times over) turns a unit
 vector, and its hash is the signed axis that it then points along most. Every vector is indexed in
 several tables with a rotation each. A query looks into the buckets of the axes it points along
-best (multiprobe); what it finds in any table is ranked by exact inner products.
+best (multiprobe); what it finds in any table is ranked by exact inner products. Vectors of very
+different lengths are indexed in bands of similar length, so that a few long ones do not crowd the
+others into one bucket.
 
 A stated query set is searched against all rows in tiles: a block of rows with its tables, and a
 block of queries. Rows are shuffled once per block of queries; tiles are of fixed size.
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 TABLES, PROBES = 8, 16
 BLOCK_ROWS = 8192
+#: The longest vector of a band is less than this many times as long as its shortest.
+BAND = 2.0
 #: Inner products in single precision are off by less than this, relative to the vectors' lengths.
 SINGLE_ERROR = 1e-4
 
@@ -46,8 +50,28 @@ def axis_scores(unit: np.ndarray, table: int) -> np.ndarray:
     return np.hstack([turned, -turned])
 
 
+class Bands:
+    """A block of vectors with an index for each band of similar length."""
+
+    def __init__(self, vectors: np.ndarray, tables: int = TABLES):
+        lengths = np.linalg.norm(vectors / np.abs(vectors).max(), axis=1)
+        band = np.floor(np.log(lengths.max() / lengths) / np.log(BAND) + 1e-9)
+        self.rows = [np.flatnonzero(band == b) for b in np.unique(band)]
+        self.indexes = [Index(vectors[rows], tables) for rows in self.rows]
+
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int, probes: int = PROBES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and exact inner products of each query's k best candidates in every band."""
+        found = []
+        for rows, index in zip(self.rows, self.indexes, strict=True):
+            at = np.minimum(np.searchsorted(rows, own), len(rows) - 1)
+            found.append(index.search(queries, np.where(rows[at] == own, at, -1), k, probes))
+        for parts in zip(*found, strict=True):
+            yield (np.concatenate([rows[near] for rows, (near, _) in zip(self.rows, parts, strict=True)]),
+                   np.concatenate([scores for _, scores in parts]))
+
+
 class Index:
-    """Hash tables over one block of vectors."""
+    """Hash tables over vectors of similar length."""
 
     def __init__(self, vectors: np.ndarray, tables: int = TABLES):
         self.vectors, self.single = vectors, vectors.astype(np.float32)
@@ -130,7 +154,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", v
             (ids, vectors), (query_ids, query_vectors) = _arrays(rows), _arrays(queries)
             at = np.searchsorted(ids, query_ids)
             own = np.where(ids[np.minimum(at, len(ids) - 1)] == query_ids, at, -1)
-            for query, (near, scores) in zip(query_ids, Index(vectors, tables).search(query_vectors, own, k, probes), strict=True):
+            for query, (near, scores) in zip(query_ids, Bands(vectors, tables).search(query_vectors, own, k, probes), strict=True):
                 best = np.lexsort((ids[near], -scores))[:k]
                 for column, values in zip(found, (np.full(len(best), query), ids[near][best], scores[best]), strict=True):
                     column.append(values)
