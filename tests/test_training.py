@@ -120,6 +120,23 @@ def test_approx_neighbors_keep_their_recall_in_large_classes(spark, sf001):
     assert near / farthest.agg(F.sum("n")).first()[0] >= 0.9
 
 
+@pytest.mark.parametrize(("size", "alike"), [(512, 92), (256, 128)])
+def test_approx_neighbors_within_a_large_group_of_similar_rows(spark, size, alike):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(size):
+        own = {f"w{j}": float(w) for j, w in zip(rng.integers(0, 300, 8), rng.uniform(0.05, 0.2, 8))}
+        base = {f"b{j}": 1.0 for j in range(20)} if i < alike else {f"v{j}": 1.0 for j in rng.integers(0, 300, 12)}
+        terms = base | own
+        rows.append((i, 0, list(terms), list(terms.values())))
+    df = spark.createDataFrame(rows, "row_id long, y int, terms array<string>, weights array<double>")
+    found = {}
+    for r in sampling.approx_neighbors(df, recall=0.6, block=16).where(F.col("row_id") < alike).collect():
+        found.setdefault(r["row_id"], set()).add(r["neighbor_id"])
+    want = _brute_force(rows[:alike])
+    assert sum(len(found[i] & {n for _, n in near}) for i, near in want.items()) >= 0.9 * 5 * alike
+
+
 def test_smote_balances_and_stays_on_segment(spark):
     df, rows = _vectors(spark)
     df = df.where(F.col("y") == 1).unionByName(df.where(F.col("y") == 0).limit(20))
