@@ -104,6 +104,8 @@ class Index:
             found = np.zeros(len(self.vectors), dtype=bool)
             for hit, bucket in zip(probed, self.buckets, strict=True):
                 found |= hit[i][bucket]
+            if np.count_nonzero(found) <= k:  # too few besides the query itself: rank all rows
+                found[:] = True
             if own[i] >= 0:
                 found[own[i]] = False
             rows = np.flatnonzero(found)
