@@ -33,8 +33,10 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_token_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as packed token-id matrices."""
-    return sorted_packing.packed_matrices(_table(spark, tables_dir, "documents"), read_tokenizer(), SEQUENCE)
+    """Write all documents as packed token-id matrices, and read the matrices back."""
+    folder = storage.new_folder(spark, "token-matrices")
+    sorted_packing.packed_matrices(_table(spark, tables_dir, "documents"), read_tokenizer(), SEQUENCE).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
