@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reasonscope.llm import (cross_polytope, decontaminate, quality, secret_scan, simhash, sorted_packing,
-                             stream_packing, subword_lm, toxicity, warc)
+from reasonscope.llm import (cross_polytope, decontaminate, lexical_search, licenses, quality, secret_scan, simhash,
+                             sorted_packing, stream_packing, subword_lm, toxicity, warc, whitening)
 from reasonscope.llm.tokens import read_tokenizer
 from reasonscope.llm.words import id_remainder
 from reasonscope.sources import storage
@@ -87,3 +87,29 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = storage.new_folder(spark, "warc")
     warc.write_archives(_table(spark, tables_dir, "pages"), folder)
     return warc.resolve_revisits(warc.read_archives(spark, folder))
+
+
+def rank_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 10)
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document states: places of set phrases, all labels, and the surest detection."""
+    found = licenses.find_licenses(_table(spark, tables_dir, "documents"))
+    phrases = F.filter("detections", lambda d: d["kind"] == "phrase")
+    places = F.transform(phrases, lambda d: d["first_word"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return found.select("doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+                        F.array_max(places).alias("last_word"), labels(phrases).alias("base_labels"),
+                        labels(F.col("detections")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("detections", lambda d: d["certainty"])), F.lit(0.0)).alias("score"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading components of every embedding at unit variance."""
+    white = whitening.whiten(_table(spark, tables_dir, "embeddings"), 8)
+    return white.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))

@@ -37,10 +37,9 @@ class WordBatch:
         return np.repeat(np.arange(len(self.ends)), np.diff(self.ends, prepend=0))
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> WordBatch:
-    """Split texts into words; a null text has none."""
-    filled = pc.fill_null(texts, "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(filled) if lower else filled)
+def _numbered(texts: pa.Array) -> WordBatch:
+    """Words between ASCII white space, numbered by their first occurrence."""
+    lists = pc.ascii_split_whitespace(texts)
     coded = lists.flatten().dictionary_encode()
     vocabulary = coded.dictionary.to_pylist()
     ids = coded.indices.to_numpy(zero_copy_only=False)
@@ -52,6 +51,28 @@ def split_words(texts: pa.Array, lower: bool = True) -> WordBatch:
     return WordBatch(ids, ends, vocabulary)
 
 
+def split_words(texts: pa.Array, lower: bool = True) -> WordBatch:
+    """Split texts into words; a null text has none."""
+    filled = pc.fill_null(texts, "")
+    return _numbered(pc.ascii_lower(filled) if lower else filled)
+
+
+#: ASCII capitals become small letters; ASCII characters that are neither letters nor digits, spaces.
+TERM_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
+
+
+def split_terms(texts: pa.Array) -> WordBatch:
+    """Split texts into runs of letters and digits, A-Z in lower case; all characters beyond ASCII count as letters.
+
+    The vocabulary may hold an empty string, which no text uses.
+    """
+    filled = pc.fill_null(texts, "")
+    _, offsets, data = filled.buffers()
+    ends = np.frombuffer(offsets, np.int32)[filled.offset : filled.offset + len(texts) + 1]
+    plain = (bytes(data.slice(ends[0], ends[-1] - ends[0])) if data else b"").translate(TERM_BYTES)
+    return _numbered(pa.StringArray.from_buffers(len(texts), pa.py_buffer((ends - ends[0]).astype(np.int32)), pa.py_buffer(plain)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that no piece holds much more than ``size`` bytes of text.
 
