@@ -30,6 +30,8 @@ PASSAGE = 32
 #: Terms in more than this share of passages say little about a passage.
 COMMON = 0.01
 NEAR, COPIED, VERBATIM = 0.3, 0.6, 0.9
+#: Items of fewer words than this are found by chance in long stretches: their words must stand close together.
+SHORT = 40
 #: Bytes of term numbers that are turned into latent vectors at once (four for a term).
 VECTOR_BYTES = 1 << 18
 MARKS = ".,;:!?()[]{}\"'*_-"
@@ -91,6 +93,20 @@ class Items:
         return (size - row.bit_count()) / size
 
 
+    def copied(self, item: int, terms: np.ndarray, places: np.ndarray) -> float:
+        """``shared``, or 0 where that is too little to be a copy.
+
+        A short item is sought in stretches a quarter longer than itself, and of the shortest every
+        word must be there; items of ``SHORT`` words and more may lack some anywhere.
+        """
+        size, shared = len(self.texts[item]), self.shared(item, terms.tolist())
+        if shared < COPIED or size >= SHORT:
+            return shared if shared >= COPIED else 0.0
+        ends = np.searchsorted(places, places + size + size // 4)
+        best = max(self.shared(item, terms[a:b].tolist()) for a, b in enumerate(ends.tolist()))
+        return best if best >= 1 - (1 - COPIED) * max(0, size - 5) / (SHORT - 5) else 0.0
+
+
 def _encode(docs: DataFrame, number: dict[str, int], id_col: str, text_col: str) -> DataFrame:
     """Each document's benchmark terms: their numbers and the passages and places where they stand."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,11 +268,10 @@ def _matches(items: Items, latent: np.ndarray, informative: np.ndarray, wanted:
         for row, item in np.argwhere(near >= NEAR).tolist():
             a, b = np.searchsorted(passage, [number[row] - 1 - beyond[item], number[row] + 3 + beyond[item]])
             a, b = max(a, np.searchsorted(document, document[heads[row]])), min(b, np.searchsorted(document, document[heads[row]], "right"))
-            around = term[a:b].tolist()
-            shared = items.shared(item, around)
-            answered = len(items.answers[item] & set(around)) >= 0.6 * len(items.answers[item])
+            shared = items.copied(item, term[a:b], place[a:b])
+            answered = len(items.answers[item] & set(term[a:b].tolist())) >= 0.6 * len(items.answers[item])
             key = (int(document[heads[row]]), item)
-            if shared >= COPIED and (answered or shared >= VERBATIM) and (key not in best or shared > best[key][1]):
+            if shared and (answered or shared >= VERBATIM) and (key not in best or shared > best[key][1]):
                 best[key] = (float(near[row, item]), shared, int(place[heads[row]]))
     ids = batch.column("id")
     return [(ids[doc].as_py(), items.ids[item], *match) for (doc, item), match in sorted(best.items())]

@@ -33,8 +33,18 @@ BITS_PER_TERM = 16
 #: Documents of a group, the fewest terms that its signature is made for, and queries searched together.
 GROUP, SMALLEST, QUERIES = 2048, 16, 1000
 
-INDEX_SCHEMA = ("ids array<long>, sizes array<long>, bits long, slices binary, words array<string>, "
-                "documents array<int>, terms array<int>, counts array<int>")
+#: Each document's terms follow one another in ``terms`` (places in ``words``) and ``counts``; ``distinct`` says how many.
+INDEX_SCHEMA = ("ids array<long>, sizes array<long>, distinct array<long>, bits long, slices binary, words array<string>, "
+                "terms binary, counts binary")
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32 in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max()))).tobytes()
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // count}").astype(np.int64)
 
 
 def _bit_positions(words: list[str], factor: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,9 +76,9 @@ def _groups(batch: pa.RecordBatch) -> Iterator[dict]:
                 often = times >= least
                 for positions in _bit_positions(words, factor, bits):
                     signatures[positions[terms[often]], documents[often]] = True
-            yield {"ids": ids.take(pa.array(members)).to_pylist(), "sizes": sizes[members], "bits": bits,
-                   "slices": np.packbits(signatures, axis=1).tobytes(), "words": words, "documents": documents,
-                   "terms": terms, "counts": times}
+            yield {"ids": ids.take(pa.array(members)).to_pylist(), "sizes": sizes[members], "distinct": distinct[members],
+                   "bits": bits, "slices": np.packbits(signatures, axis=1).tobytes(), "words": words,
+                   "terms": _packed(terms), "counts": _packed(times)}
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,12 +88,12 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     repeated rows are indexed each; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"bits": pa.int64(), "slices": pa.binary(), "words": pa.list_(pa.string()),
-                 "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int64())}
+        kinds = {"bits": pa.int64(), "slices": pa.binary(), "words": pa.list_(pa.string()), "terms": pa.binary(),
+                 "counts": pa.binary()}
         for batch in slices(batches, "text"):
             for row in _groups(batch):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[name]], kinds.get(name, pa.list_(pa.int32()))) for name in names], names)
+                    [pa.array([row[name]], kinds.get(name, pa.list_(pa.int64()))) for name in names], names)
 
     names = [part.split()[0] for part in INDEX_SCHEMA.split(", ")]
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
@@ -107,18 +117,17 @@ class Queries:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(words) + 2, dtype=np.int64)
-            for batch in batches:
+            for batch in slices(batches, "terms"):
                 for row in range(batch.num_rows):
-                    at = pc.index_in(words, value_set=batch.column("words")[row].values).to_numpy(zero_copy_only=False)
-                    held = np.bincount(batch.column("terms")[row].values.to_numpy())
-                    known = ~np.isnan(at.astype(float))
-                    total[:-2][known] += held[at[known].astype(np.int64)]
-                    sizes = batch.column("sizes")[row].values.to_numpy()
+                    at = pc.fill_null(pc.index_in(words, value_set=batch.column("words")[row].values), -1).to_numpy()
+                    sizes, distinct = (batch.column(c)[row].values.to_numpy() for c in ("sizes", "distinct"))
+                    held = np.bincount(_unpacked(batch.column("terms")[row].as_py(), distinct.sum()))
+                    total[:-2][at >= 0] += held[at[at >= 0]]
                     total[-2:] += len(sizes), sizes.sum()
             yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["term", "n"])
 
         total = np.zeros(len(words) + 2, dtype=np.int64)
-        for row in (index.select("words", "terms", "sizes").mapInArrow(run, "term long, n long")
+        for row in (index.select("words", "terms", "sizes", "distinct").mapInArrow(run, "term long, n long")
                     .groupBy("term").agg(F.sum("n").alias("n")).toLocalIterator()):
             total[row.term] = row.n
         documents, length = int(total[-2]), int(total[-1])
@@ -132,6 +141,13 @@ def gain(times: np.ndarray | int, norm: np.ndarray) -> np.ndarray:
     return 1_000_000_000 * times // (1000 * times + 8 * norm)
 
 
+def _row(index: pa.RecordBatch, i: int) -> dict:
+    """A row of the index: lists as arrays, other values as they are."""
+    row = {name: index.column(name)[i] for name in index.schema.names}
+    lists = {name: row[name].values.to_numpy() for name in ("ids", "sizes", "distinct")}
+    return lists | {"words": row["words"].values} | {name: row[name].as_py() for name in ("bits", "slices", "terms", "counts")}
+
+
 class Group:
     """One row of the index, ready to be searched."""
 
@@ -150,8 +166,10 @@ class Group:
             self.held.append(held)
         self.vocabulary = len(row["words"])
         at = pc.index_in(pa.array(queries.words, pa.string()), value_set=row["words"])
-        self.number = pc.fill_null(at, -1).to_numpy(zero_copy_only=False).astype(np.int64)
-        self.pairs, self.counts = row["documents"].astype(np.int64) * self.vocabulary + row["terms"], row["counts"]
+        self.number = pc.fill_null(at, -1).to_numpy().astype(np.int64)
+        distinct = row["distinct"]
+        terms, self.counts = (_unpacked(row[name], distinct.sum()) for name in ("terms", "counts"))
+        self.pairs = np.repeat(np.arange(len(distinct)), distinct) * self.vocabulary + terms
 
     def bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A score that each document cannot exceed. Sums are whole numbers that doubles hold exactly."""
@@ -165,7 +183,7 @@ class Group:
         known = self.number[terms] >= 0
         wanted = documents[:, None] * self.vocabulary + self.number[terms][known]
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        times = np.where(self.pairs[at] == wanted, self.counts[at], 0).astype(np.int64)
+        times = np.where(self.pairs[at] == wanted, self.counts[at], 0)
         return (weights[known] * gain(times, self.norm[documents][:, None])).sum(axis=1)
 
 
@@ -200,12 +218,9 @@ def _search(index: DataFrame, queries: Queries, k: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [Best(k) for _ in queries.ids]
-        for batch in batches:
+        for batch in slices(batches, "slices"):
             for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                values = {name: row[name].values.to_numpy() for name in ("ids", "sizes", "documents", "terms", "counts")}
-                group = Group(values | {"bits": row["bits"].as_py(), "slices": row["slices"].as_py(), "words": row["words"].values},
-                              queries, documents, length)
+                group = Group(_row(batch, i), queries, documents, length)
                 for own, terms in zip(best, queries.terms, strict=True):
                     own.search(group, terms, queries.weights[terms])
         sizes = [len(b.ids) for b in best]

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reasonscope.llm.toxicity import training_sample
 from reasonscope.llm.words import slices, split_words
@@ -135,9 +136,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
                        F.col(text_col).alias("text"),
                        F.coalesce(F.greatest(F.col(length_col), F.lit(0)), F.length(text_col), F.lit(0))
                        .cast("double").alias("length"),
-                       *([F.struct(*docs.columns).alias("document")] if whole_rows else []))
-    sample = training_sample(rows, labels.filter(~held).withColumnRenamed(id_col, "id"), per_class, label_col,
-                             "id", "text", ["length"])
+                       *([F.struct("*").alias("document")] if whole_rows else []))
+    known = labels.filter(~held).select(F.col(id_col).alias("id"), label_col)
+    sample = training_sample(rows, known, per_class, label_col, "id", "text", ["length"])
     given = sample.column("label").to_numpy()
     model = FactorisationMachine(len(STATISTICS) + WORD_BUCKETS, RANK)
     if len(set(given)) == 2:
@@ -156,5 +157,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, threshol
                  pa.array((score >= threshold).astype(np.int32)), *([batch.column("document")] if whole_rows else [])],
                 ["doc_id", "held_out", "score", "predicted", *(["document"] if whole_rows else [])])
 
-    document = f", document {rows.schema['document'].dataType.simpleString()}" if whole_rows else ""
-    return rows.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int" + document)
+    schema = T.StructType.fromDDL("doc_id long, held_out boolean, score double, predicted int")
+    return rows.mapInArrow(run, schema.add(rows.schema["document"]) if whole_rows else schema)

@@ -3,8 +3,10 @@
 Patterns find assignments to secret names, cloud access keys and long hexadecimal strings exactly.
 A linear-chain conditional random field then tags every word as the beginning of a secret, inside
 one, or outside, from the shape of the word and its neighbours and from properties of the whole
-text. It is trained on the pattern matches of a bounded sample, so it recognises what looks and is
-placed like them without matching a pattern, and is decoded by the Viterbi algorithm.
+text. It is trained on the pattern matches of a bounded sample, and on copies of the same texts in
+which random keys of many forms take the place of each match and the words that announce it. So it
+learns what secrets look like, and finds them where no pattern matches. It is decoded by the Viterbi
+algorithm.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reasonscope.llm.toxicity import training_sample
 from reasonscope.llm.words import WordBatch, slices, split_words
@@ -37,6 +40,8 @@ BEGIN, INSIDE, OUTSIDE = range(3)
 #: Texts with and without a pattern match that the field is trained on, at most, and the words
 #: around a place that are learned from together.
 TEXTS_PER_CLASS, WINDOW = 1500, 16
+#: Copies of each text with a match that random keys are put into.
+DISGUISES = 3
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -190,11 +195,32 @@ def _word_places(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
 
 
-def _tags(text: str) -> np.ndarray:
-    """What the patterns say about each word of a text."""
+#: Characters that random keys are made of, and what stands around a key.
+ALPHABETS = ("0123456789abcdef", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+             "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+             "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+FRAMES = ("{}", "{}", '"{}"', "{}.", "k_{}", "db://user:{}@host/name", "{}.{}", "{}==")
+
+
+def disguise(text: str, random: np.random.Generator) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with random keys in place of its pattern matches, and where these are."""
+    parts, spans, at, size = [], [], 0, 0
+    for start, _, end in pattern_spans(text):
+        if start >= at:
+            key = "".join(random.choice(list(random.choice(ALPHABETS)), random.integers(12, 44)))
+            key = random.choice(FRAMES).format(key, key[::-1])
+            parts += [text[at:start], key]
+            size += start - at + len(key)
+            spans.append((size - len(key), 0, size))
+        at = max(at, end)
+    return "".join([*parts, text[at:]]), spans
+
+
+def _tags(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
+    """What secrets at the given places say about each word of a text."""
     places = np.array(_word_places(text)).reshape(-1, 2)
     tags = np.full(len(places), OUTSIDE)
-    for start, _, end in pattern_spans(text):
+    for start, _, end in spans:
         covered = np.flatnonzero((places[:, 1] > start) & (places[:, 0] < end))
         new = covered[tags[covered] == OUTSIDE]
         tags[new] = INSIDE
@@ -206,8 +232,10 @@ def _tags(text: str) -> np.ndarray:
 def train(texts: pa.Array, seed: int = 0) -> Field:
     """Fit a field to windows around pattern matches, around other words with digits, and from anywhere."""
     random, field = np.random.default_rng(seed), Field()
-    read = Text.read(texts)
-    tags = np.concatenate([np.zeros(0, dtype=np.int64), *[_tags(t) for t in texts.to_pylist()]])
+    known = [(text, pattern_spans(text)) for text in texts.to_pylist()]
+    known += [disguise(text, random) for text, spans in known if spans for _ in range(DISGUISES)]
+    read = Text.read(pa.array([text for text, _ in known], pa.string()))
+    tags = np.concatenate([np.zeros(0, dtype=np.int64), *[_tags(text, spans) for text, spans in known]])
     begins = np.flatnonzero(tags == BEGIN)
     if not len(begins):
         return field
@@ -272,7 +300,7 @@ def find_secrets(docs: DataFrame, per_class: int = TEXTS_PER_CLASS, id_col: str
     the original.
 
     Null and empty texts have none; repeated rows are scanned alike. The columns named in ``also``
-    are passed through; others are ignored. An empty table gives an empty result.
+    are passed through, but for one named ``spans``; others are ignored. An empty table gives an empty result.
     """
     matches = docs.select(id_col, F.coalesce(F.col(text_col).rlike(f"(?i){NAME.pattern}"), F.lit(False)).cast("int").alias("label"))
     sample = training_sample(docs, matches, per_class, "label", id_col, text_col)
@@ -289,6 +317,6 @@ def find_secrets(docs: DataFrame, per_class: int = TEXTS_PER_CLASS, id_col: str
             spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in s] for s in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, kind)], [*batch.schema.names, "spans"])
 
-    rows = docs.select(*dict.fromkeys([id_col, text_col, *also]))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(run, f"{fields}, spans array<struct<kind:string,start:bigint,end:bigint>>")
+    rows = docs.select(*[docs[f"`{c}`"] for c in dict.fromkeys([id_col, text_col, *also]) if c != "spans"])
+    found = T.StructType.fromDDL("spans array<struct<kind:string,start:bigint,end:bigint>>")
+    return rows.mapInArrow(run, T.StructType(rows.schema.fields + found.fields))

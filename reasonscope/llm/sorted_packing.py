@@ -20,11 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reasonscope.llm.tokens import word_tokenizer
+from reasonscope.llm.tokens import WordTokenizer, word_tokenizer
 from reasonscope.llm.words import slices
 
 #: Text packed together. Larger blocks leave fewer part-filled sequences.
 BLOCK_BYTES = 32 << 20
+#: Sequences that are filled and returned at once.
+SEQUENCES = 256
 
 SCHEMA = ("sequence_id long, length int, token_ids binary, position_ids binary, cu_seqlens array<int>, "
           "doc_ids array<long>, pieces array<int>")
@@ -80,20 +82,40 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return placed
 
 
-def _sequences(batch: pa.RecordBatch, tokenizer: str, capacity: int, end_id: int, first_id: int) -> pa.RecordBatch:
-    ids, ends = word_tokenizer(tokenizer).encode(batch.column("text"))
-    sizes = np.diff(ends, prepend=0) + 1
-    ids = np.insert(ids, ends, end_id)
+def _encode(encoder: WordTokenizer, texts: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """(token ids of all texts, each closed by the end id; where each text starts in them)."""
+    ids, ends, total = [], [np.zeros(1, dtype=np.int64)], 0
+    for part in slices(iter([texts]), "text"):
+        own, cuts = encoder.encode(part.column("text"))
+        ids.append(np.insert(own, cuts, end_id))
+        ends.append(cuts + np.arange(1, len(cuts) + 1) + total)
+        total += len(ids[-1])
+    return np.concatenate(ids), np.concatenate(ends)
+
+
+def _sequences(batch: pa.RecordBatch, encoder: WordTokenizer, capacity: int, end_id: int, first_id: int) -> Iterator[pa.RecordBatch]:
+    """The packed sequences of a block of documents, some at a time."""
+    ids, bounds = _encode(encoder, batch, end_id)
+    sizes = np.diff(bounds)
     # Cut each document into pieces: where they start in ``ids``, and how long they are.
     pieces = -(-sizes // capacity)
     doc = np.repeat(np.arange(len(sizes)), pieces)
     number = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    start = (np.cumsum(sizes) - sizes)[doc] + number * capacity
+    start = bounds[doc] + number * capacity
     length = np.minimum(sizes[doc] - number * capacity, capacity)
 
     placed = best_fit_decreasing(length, capacity)
     order = np.argsort(placed, kind="stable")
     doc, number, start, length, placed = (x[order] for x in (doc, number, start, length, placed))
+    for first in range(0, int(placed[-1]) + 1, SEQUENCES):
+        at = slice(*np.searchsorted(placed, [first, first + SEQUENCES]))
+        yield _matrices(ids, batch.column("id").take(pa.array(doc[at])), number[at], start[at], length[at], placed[at] - first,
+                        capacity, end_id, first_id + first)
+
+
+def _matrices(ids: np.ndarray, docs: pa.Array, number: np.ndarray, start: np.ndarray, length: np.ndarray, placed: np.ndarray,
+              capacity: int, end_id: int, first_id: int) -> pa.RecordBatch:
+    """Result rows of the sequences that ``placed`` numbers from 0."""
     heads = np.flatnonzero(np.diff(placed, prepend=-1))
     total = np.add.reduceat(length, heads)
     offset = np.cumsum(length) - length
@@ -113,8 +135,7 @@ def _sequences(batch: pa.RecordBatch, tokenizer: str, capacity: int, end_id: int
         pa.array(np.arange(len(heads)) + first_id), pa.array(total, pa.int32()),
         pa.array([r.tobytes() for r in tokens], pa.binary()), pa.array([r.tobytes() for r in positions], pa.binary()),
         pa.ListArray.from_arrays(with_zero, pa.array(cumulative, pa.int32())),
-        pa.ListArray.from_arrays(borders, batch.column("id").take(pa.array(doc))),
-        pa.ListArray.from_arrays(borders, pa.array(number, pa.int32())),
+        pa.ListArray.from_arrays(borders, docs), pa.ListArray.from_arrays(borders, pa.array(number, pa.int32())),
     ], ["sequence_id", "length", "token_ids", "position_ids", "cu_seqlens", "doc_ids", "pieces"])
 
 
@@ -129,12 +150,11 @@ def packed_matrices(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     stays null; other columns are ignored; an empty table gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
+        first, encoder = TaskContext.get().partitionId() << 32, word_tokenizer(tokenizer)
         for batch in slices(batches, "text", BLOCK_BYTES):
-            packed = _sequences(batch, tokenizer, capacity, end_id, first)
-            first += packed.num_rows
-            for i in range(0, packed.num_rows, 1024):
-                yield packed.slice(i, 1024)
+            for packed in _sequences(batch, encoder, capacity, end_id, first):
+                yield packed
+                first += packed.num_rows
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, SCHEMA)

@@ -9,9 +9,9 @@ frequency, and what the discount sets aside is the weight of the spelled arcs, s
 probabilities over all words and the end of a document sum to one.
 
 A text also repeats its own words. Along a text, the lattice probability is therefore the prior of
-a Pitman-Yor process: each word draws on the words before it in the same text and, with what
-remains, on the lattice. The document's probability is the product of these, so it still sums to
-one over all texts.
+a Pitman-Yor process: each word, and the end after the last one, draws on the words before it in the
+same text and, with what remains, on the lattice. The document's probability is the product of
+these, so it still sums to one over all texts.
 
 The corpus's words are counted over all training documents in a distributed table. No task holds
 more than the distinct words of one pack of documents (about 32 MB of text).
@@ -159,8 +159,10 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _along_texts(tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, log10_p: np.ndarray) -> np.ndarray:
-    """Log10 probability of each word given those before it in its text."""
+def _along_texts(tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+                 log10_p: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of each word given those before it in its text, and the log10 share of its
+    general probability that each text's end keeps after all its words."""
     text = np.repeat(np.arange(len(starts)), lengths)
     before = np.arange(len(tokens)) - starts[text]
     order = np.argsort(text * len(log10_p) + tokens, kind="stable")
@@ -173,7 +175,9 @@ def _along_texts(tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray, lo
     own = np.maximum(seen - TEXT_DISCOUNT, 0)
     with np.errstate(divide="ignore"):  # a word of 10**-300 or less is judged by the first term
         fresh = np.log10(TEXT_STRENGTH + TEXT_DISCOUNT * distinct) + log10_p[tokens]
-        return np.where(own > 0, np.log10(own + 10.0 ** fresh), fresh) - np.log10(before + TEXT_STRENGTH)
+        words = np.where(own > 0, np.log10(own + 10.0 ** fresh), fresh) - np.log10(before + TEXT_STRENGTH)
+    ends = new[starts + lengths] - new[starts]
+    return words, np.log10((TEXT_STRENGTH + TEXT_DISCOUNT * ends) / (TEXT_STRENGTH + lengths))
 
 
 def score_documents(docs: DataFrame, held_out: Column, tokenizer_json: str, id_col: str = "doc_id",
@@ -183,7 +187,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_json: str, id_c
 
     A null or empty text is one end token. Repeated rows are learned and scored each; a null
     ``held_out`` counts as false; without any training document, words are scored by spelling
-    alone and ends are certain. Other columns of ``docs`` are ignored. An empty table gives an empty result.
+    alone and a text is as likely to end as to go on. Other columns of ``docs`` are ignored. An empty table gives an empty result.
     Working tables stay in the session's shared folder, as the lazy result reads them.
     """
     spark = docs.sparkSession
@@ -206,7 +210,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_json: str, id_c
     discount = (seen[2] + 1) / (seen[2] + 2 * seen[3] + 2)
     pieces = vocabulary_pieces(tokenizer_json)
     log_p = fit_pieces(words.filter("n > 0"), pieces)
-    spelled = discount * distinct / total if total else 1.0
+    spelled = discount * distinct / total if total else 0.5
 
     def word_scores(frames):
         lattice = Lattice(pieces, log_p)
@@ -220,7 +224,7 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_json: str, id_c
     scored = words.mapInPandas(word_scores, "word string, n long, log10_p double")
     known = entries.select("in_pack", "pos", "word").join(scored, "word").select("in_pack", "pos", "n", "log10_p")
     base_total = math.log10(total + 0.1 * (distinct + 1))
-    end_score = math.log10((ends - discount) / total) if ends else 0.0
+    end_score = math.log10((ends - discount) / total if ends else 0.5)
 
     def score(pack: pa.Table, of_words: pa.Table) -> pa.Table:
         pos = of_words.column("pos").to_numpy()
@@ -236,8 +240,10 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer_json: str, id_c
             if len(texts):
                 own, first = tokens[starts[texts[0]] : last[texts[-1]]].astype(np.int64), starts[texts] - starts[texts[0]]
                 # Segment sums, not differences of one running sum: equal texts get equal scores.
-                for row, values in enumerate((known_word[own], base[own], _along_texts(own, first, lengths[texts], log10_p))):
+                in_text, at_end = _along_texts(own, first, lengths[texts], log10_p)
+                for row, values in enumerate((known_word[own], base[own], in_text)):
                     sums[row, texts] = np.add.reduceat(values, first)
+                sums[2, texts] += at_end
         return pa.table({
             "doc_id": row_ids, "held_out": row_held, "n_tokens": lengths + 1,
             "n_known": sums[0].astype(np.int64) + int(ends > 0),

@@ -1,7 +1,7 @@
 """Token ids of whole texts with a public tokenizer that ignores white space.
 
 Such a tokenizer gives a text the ids of its white-space separated words, one after the other, so
-each distinct word is tokenised once per worker process and looked up afterwards.
+each distinct word is tokenised once per task and looked up afterwards.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from reasonscope.llm.words import byte_alphabet, split_words
 
 #: Word-level BPE: lower case, white space dropped, word ends in the pieces.
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: Distinct words remembered by one worker process, about 150 MB; then it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Distinct words that a task remembers, about 50 MB; then it starts afresh.
+REMEMBERED_WORDS = 200_000
 
 #: Words in which upper and lower case, composition and white space hold no surprises. All others
 #: go through the tokenizer's own text normalisation.
@@ -38,8 +38,8 @@ def read_tokenizer(folder: str | None = None, name: str = WORD_TOKENIZER) -> str
 class WordTokenizer:
     """Ids of texts, in arrays; special tokens are neither added nor cut out of the text's words."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
         self.bytes = {b: c for b, c in byte_alphabet().items()}
         self.words: dict[str, list[int]] = {}
         self.cuts: dict[str, list[int]] = {}
@@ -79,7 +79,12 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """The worker process's tokenizer, which keeps what it has learned between tasks."""
+def _tokenizer(definition: str) -> Tokenizer:
+    """Read once per worker process: that takes longer than many a task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(definition)
+    return Tokenizer.from_str(definition)
+
+
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """A tokenizer for one task; the words that it remembers go with it."""
+    return WordTokenizer(_tokenizer(definition))

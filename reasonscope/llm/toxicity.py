@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reasonscope.llm.words import WordBatch, slices, split_words
@@ -156,11 +156,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int, label_co
     Rows are chosen from the labels alone; their number is bounded, so they can be broadcast and
     the driver can hold their texts. Rows without a text or label are left out.
     """
-    first = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-              .filter("label in (0, 1)").withColumn("n", F.row_number().over(first)).filter(F.col("n") <= per_class))
+    order = [F.xxhash64("id"), "id"]
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    # A sort with a limit keeps only the first rows of each task, however many rows a label has.
+    chosen = known.filter("label = 0").orderBy(*order).limit(per_class).union(
+        known.filter("label = 1").orderBy(*order).limit(per_class))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *also).filter("text is not null")
-    return (texts.join(F.broadcast(chosen), "id").orderBy("n", "label", "text").select("text", "label", *also).toArrow())
+    return texts.join(F.broadcast(chosen), "id").orderBy(*order, "label", "text").select("text", "label", *also).toArrow()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.7,

@@ -7,6 +7,7 @@ costly (hashing, tokenising, scoring) is done once per distinct word and looked
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,11 +74,24 @@ def split_terms(texts: pa.Array) -> WordBatch:
     return _numbered(pa.StringArray.from_buffers(len(texts), pa.py_buffer((ends - ends[0]).astype(np.int32)), pa.py_buffer(plain)))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine.
+
+    Spark keeps its Python processes from task to task, and their allocators keep what tasks have
+    freed, so that every stage would weigh on the stages after it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that no piece holds much more than ``size`` bytes of text.
 
     A single longer text stays whole in a piece of its own.
     """
+    release_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -87,6 +101,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:
                 yield batch.slice(start, end - start)
+    release_memory()
 
 
 def id_remainder(id_column: str, divisor: int) -> Column:

@@ -6,7 +6,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,12 +68,12 @@ def test_bounds_never_fall_below_scores(spark):
     queries = lexical_search.Queries([(0, texts[0]), (1, "w1 w2 w3")])
     documents, length = queries.count(index)
     positive = 0
-    for row in index.toArrow().to_pylist():
-        arrays = {k: np.array(row[k]) for k in ("ids", "sizes", "documents", "terms", "counts")}
-        group = lexical_search.Group(row | arrays | {"words": pa.array(row["words"])}, queries, documents, length)
+    rows = index.toArrow().combine_chunks().to_batches()[0]
+    for i in range(rows.num_rows):
+        group = lexical_search.Group(lexical_search._row(rows, i), queries, documents, length)
         for terms in queries.terms:
             weights = queries.weights[terms]
-            exact = group.scores(np.arange(len(row["ids"])), terms, weights)
+            exact = group.scores(np.arange(len(group.ids)), terms, weights)
             assert (group.bounds(terms, weights) >= exact).all()
             positive += np.count_nonzero(exact)
     assert positive > 100
