@@ -24,7 +24,7 @@ from reasonscope.llm.tokens import WordTokenizer, word_tokenizer
 from reasonscope.llm.words import slices
 
 #: Text packed together. Larger blocks leave fewer part-filled sequences.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 #: Sequences that are filled and returned at once.
 SEQUENCES = 256
 
@@ -85,7 +85,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
 def _encode(encoder: WordTokenizer, texts: pa.RecordBatch, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """(token ids of all texts, each closed by the end id; where each text starts in them)."""
     ids, ends, total = [], [np.zeros(1, dtype=np.int64)], 0
-    for part in slices(iter([texts]), "text"):
+    for part in slices(iter([texts]), "text", BLOCK_BYTES // 4):
         own, cuts = encoder.encode(part.column("text"))
         ids.append(np.insert(own, cuts, end_id))
         ends.append(cuts + np.arange(1, len(cuts) + 1) + total)
