@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reasonscope.llm.toxicity import training_sample
-from reasonscope.llm.words import WordBatch, slices, split_words
+from reasonscope.llm.words import WordBatch, release_memory, slices, split_words
 
 #: Kinds in the order in which matches at one place are listed; ``tagged`` is the random field's.
 KINDS = ("assign", "access", "hex", "tagged")
@@ -40,8 +40,8 @@ BEGIN, INSIDE, OUTSIDE = range(3)
 #: Texts with and without a pattern match that the field is trained on, at most, and the words
 #: around a place that are learned from together.
 TEXTS_PER_CLASS, WINDOW = 1500, 16
-#: Copies of each text with a match that random keys are put into.
-DISGUISES = 3
+#: Copies of each text with a match that random keys are put into, and the characters kept on each side of a match.
+DISGUISES, SURROUNDINGS = 3, 500
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -203,7 +203,10 @@ FRAMES = ("{}", "{}", '"{}"', "{}.", "k_{}", "db://user:{}@host/name", "{}.{}",
 
 
 def disguise(text: str, random: np.random.Generator) -> tuple[str, list[tuple[int, int, int]]]:
-    """The text with random keys in place of its pattern matches, and where these are."""
+    """The surroundings of a pattern match with random keys in place of all matches, and where these are."""
+    found = pattern_spans(text)
+    middle = found[random.integers(len(found))][0]
+    text = text[max(0, middle - SURROUNDINGS) : middle + SURROUNDINGS]
     parts, spans, at, size = [], [], 0, 0
     for start, _, end in pattern_spans(text):
         if start >= at:
@@ -305,6 +308,8 @@ def find_secrets(docs: DataFrame, per_class: int = TEXTS_PER_CLASS, id_col: str
     matches = docs.select(id_col, F.coalesce(F.col(text_col).rlike(f"(?i){NAME.pattern}"), F.lit(False)).cast("int").alias("label"))
     sample = training_sample(docs, matches, per_class, "label", id_col, text_col)
     field = train(sample.column("text").combine_chunks())
+    del sample
+    release_memory()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
