@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reasonscope import profiles
 from reasonscope.functions.text import normalize_for_profile
 from reasonscope.operators import affect as affect_ops
-from reasonscope.operators import answers, features, linear, reports, sampling
+from reasonscope.operators import answers, explain, features, linear, reports, sampling
 from reasonscope.operators import metrics as metrics_ops
 from reasonscope.operators import split as split_ops
 from reasonscope.operators import model as model_ops
@@ -29,6 +29,7 @@ from reasonscope.plans import cleaning
 from reasonscope.plans import etl
 from reasonscope.plans import publish as pub
 from reasonscope.plans import train as train_ops
+from reasonscope.plans.model_store import ModelStore, retrain
 from reasonscope.plans.store import PredictionStore
 from reasonscope.sources import delimited, storage
 from reasonscope.sources import tables as tbl
@@ -133,6 +134,16 @@ def classify_comments_mlb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_comments(spark, tables_dir, "MLB")
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three terms that spoke most for each comment's first reason, for all profiles' sites."""
+    found = None
+    for name in ("HSP", "MLB"):
+        model = model_ops.load_stored(spark, tables_dir, name)
+        part = explain.explain(_profile_comments(spark, tables_dir, model.profile), model, ["SURVEY_ID", "LOADED_AT"])
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 # ---- publishing ----------------------------------------------------------------------------
 
 def score_and_publish(
@@ -232,7 +243,13 @@ def ticked_vs_predicted_reasons(spark: SparkSession, tables_dir: str) -> DataFra
 
 def clean_predictions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predictions table rewritten with each answer's latest prediction only."""
-    return cleaning.clean(spark, tbl.prediction_history(spark, tables_dir), storage.new_folder(spark, "cleaned-predictions"))
+    return cleaning.clean(spark, new_store(spark, tables_dir), "clean")
+
+
+def rescore_published(spark: SparkSession, tables_dir: str, run_ts="2024-07-01 00:00:00") -> DataFrame:
+    """The predictions table with every stored comment scored again by the current models."""
+    models = {name: model_ops.load_stored(spark, tables_dir, name) for name in ("HSP", "MLB")}
+    return cleaning.rescore(spark, new_store(spark, tables_dir), models, run_ts)
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +303,7 @@ def _whole_set_vectors(spark: SparkSession, tables_dir: str, profile="HSP"):
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """70/30 split of the prepared HSP training set keeping every class's share."""
-    t = training_set(spark, tables_dir, "HSP")
+    t = etl.training_dataset(spark, tables_dir, "HSP")
     return split_ops.stratified_split(t, "row_id", "y", train_ops.TEST_FRACTION, train_ops.SEED).select("row_id", "y", "part")
 
 
@@ -338,6 +355,14 @@ def train_and_evaluate_mlb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train(spark, tables_dir, "MLB").metrics
 
 
+def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the HSP model; the better of it and the stored one is what the model store then loads."""
+    store = ModelStore(storage.new_folder(spark, "models"))
+    model_ops.save(spark, model_ops.load_stored(spark, tables_dir, "HSP"), f"{store.folder}/stored")
+    store.use(spark, "stored")
+    return retrain(spark, etl.training_dataset(spark, tables_dir, "HSP"), store)
+
+
 def model_report_on_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall, F1 and support of the stored HSP model on all prepared labelled comments."""
     model = model_ops.load_stored(spark, tables_dir, "HSP")

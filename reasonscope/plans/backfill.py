@@ -4,20 +4,18 @@ Day by day, the daily job extracts the answers of ``as_of - 3`` whose order has
 in the table as left by the earlier days, so an order is published on the first day it has a
 storable, non-outlier answer (all of that day's answers of the order), and never again.
 
-Scoring every day separately would read and classify the responses once per day. Instead the
-whole range is extracted and classified in one pass (anti-joined once against the table as it
-was before the backfill), and the first-day rule is applied with a per-order minimum. The rows
-are then appended day by day, in date order, each append recorded, so a stopped backfill
-resumes at the first unfinished date. A day whose append was interrupted is repaired without
-duplicates: rows already in the table for that day, time stamp and tag are not appended again.
+What a comment's reasons are does not depend on the table, so the comments of the whole range are
+classified in one pass. Which of them are published is decided day by day, in date order: a day's
+orders are looked up in all files that were added to the table since the backfill started, by
+itself or by any other writer. Each day is a run of its own that appends exactly once, so a stopped
+backfill resumes at the first unfinished date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reasonscope.operators.extract import (
@@ -47,16 +45,6 @@ def range_batch(responses: DataFrame, predictions: DataFrame, profile, first, la
     return project_batch(anti_join_scored(rows, predictions))
 
 
-def first_day_rows(scored: DataFrame) -> DataFrame:
-    """Publishable answers on the first day their order has any; later days' answers drop out.
-
-    An order has only a handful of answers, so the per-order minimum is an even shuffle.
-    """
-    ok = pub.publishable(scored)
-    first = F.min("END_DATE").over(Window.partitionBy("ORDER_ID"))
-    return ok.withColumn("_first", first).where(F.col("END_DATE") == F.col("_first")).drop("_first")
-
-
 def backfill(
     spark: SparkSession, responses: DataFrame, store: PredictionStore, model, first, last, tag: str,
     hook=None,
@@ -65,33 +53,26 @@ def backfill(
     days = run_dates(first, last)
     rid = pub.run_id("backfill", profile=model.profile.name, first=days[0], last=days[-1], tag=tag)
     run_dir = store.run_dir(rid)
+    if not storage.exists(spark, f"{run_dir}/START"):
+        storage.write_text(spark, f"{run_dir}/START", "\n".join(store.files(spark)))
+    known = frozenset(storage.read_text(spark, f"{run_dir}/START").split("\n"))
     if not storage.exists(spark, f"{run_dir}/scored/_SUCCESS"):
         batch = range_batch(responses, store.read(spark), model.profile, days[0], days[-1])
-        scored = pub.classify_batch(batch, model)
-        scored.write.mode("overwrite").parquet(f"{run_dir}/scored")
+        pub.classify_batch(batch, model).write.mode("overwrite").partitionBy("END_DATE").parquet(f"{run_dir}/scored")
     saved = spark.read.parquet(f"{run_dir}/scored")
     if not storage.exists(spark, f"{run_dir}/rejected/_SUCCESS"):
         pub.rejected(saved).write.mode("overwrite").parquet(f"{run_dir}/rejected")
-    if not storage.exists(spark, f"{run_dir}/publish/_SUCCESS"):
-        first_day_rows(saved).write.mode("overwrite").partitionBy("END_DATE").parquet(f"{run_dir}/publish")
     if hook is not None:
         hook("staged")
-    publish = spark.read.parquet(f"{run_dir}/publish")
-    present_days = {r[0] for r in publish.select("END_DATE").distinct().collect()}
+    present_days = {r[0] for r in pub.publishable(saved).select("END_DATE").distinct().collect()}
     for as_of in days:
-        marker = f"{run_dir}/days/{as_of.isoformat()}"
-        if storage.exists(spark, marker):
-            continue
         day = as_of - dt.timedelta(days=LAG_DAYS)
-        ts = pub.timestamp_text(as_of)
         if day in present_days:
-            rows = pub.to_prediction_rows(publish.where(F.col("END_DATE") == F.lit(day)), ts, tag)
-            started = f"{run_dir}/started/{as_of.isoformat()}"
-            if storage.exists(spark, started):
-                rows = rows.exceptAll(store.rows_of_run(spark, [day], ts, tag))
-            storage.write_text(spark, started, "")
-            store.append(rows)
-        storage.write_text(spark, marker, json.dumps({"as_of": as_of.isoformat()}))
+            def rows(day=day, as_of=as_of) -> DataFrame:
+                answers = pub.publishable(saved).where(F.col("END_DATE") == F.lit(day))
+                return pub.to_prediction_rows(store.unpublished(answers, known=known), pub.timestamp_text(as_of), tag)
+
+            store.append_once(spark, f"{rid}-{as_of.isoformat()}", rows)
         if hook is not None:
             hook(f"day:{as_of.isoformat()}")
     return appended_rows(spark, store, days, tag)

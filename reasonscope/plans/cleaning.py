@@ -1,10 +1,7 @@
-"""Rewriting the predictions table without the leftovers of retried appends and repeated scoring.
+"""Rewriting the predictions table: without leftovers of retried appends, or with the current models.
 
-A cleaned table is a new numbered version next to the earlier ones. Readers take the newest version
-that was written completely, so a stop in the middle leaves the table as it was::
-
-    <folder>/version=<n>/table     the whole table
-    <folder>/version=<n>/removed   the rows that this version dropped, with their repeats
+Both jobs replace the table through its store: every reader uses the old table until the new one is
+complete, and a stopped run can be started again.
 """
 
 from __future__ import annotations
@@ -12,43 +9,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reasonscope.operators.decide import PREDICTION_FIELDS, classify, expand_prediction
+from reasonscope.plans import publish as pub
+from reasonscope.plans.store import PredictionStore
 from reasonscope.sources import storage
-from reasonscope.sources.tables import PREDICTION_COLUMNS, PREDICTIONS
+from reasonscope.sources.tables import PREDICTION_COLUMNS
 
 ANSWER = ("ORD_ORDER_ID", "CUS_CUST_ID", "RESPONSE_END_DT", "COMMENT")
 
 
-def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(name.split("=")[1]) for name in storage.list_names(spark, folder) if name.startswith("version="))
+def clean(spark: SparkSession, store: PredictionStore, run_id: str, hook=None) -> DataFrame:
+    """Keep each answer's latest prediction, once; archive all other rows; return the new table.
 
+    Rows of one answer that share the latest time stamp but differ elsewhere all stay. Equal rows are
+    counted before the shuffle, so an answer that was appended many times travels as one row. The
+    archive is the folder ``removed`` of the run; it holds the removed rows with their repeats.
+    """
+    def rewrite(predictions: DataFrame) -> DataFrame:
+        folder = storage.new_folder(spark, "judged-predictions")
+        counted = predictions.groupBy(*PREDICTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+        newest = F.max("AUD_INS_DTTM").over(Window.partitionBy(*ANSWER))
+        judged = counted.withColumn("_newest", newest).withColumn("_kept", F.col("AUD_INS_DTTM").eqNullSafe(F.col("_newest")))
+        judged.drop("_newest").write.parquet(folder)
+        judged = spark.read.parquet(folder)
+        dropped = F.col("_copies") - F.col("_kept").cast("long")
+        removed = judged.where(dropped > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), dropped)))
+        removed.select(*PREDICTION_COLUMNS).write.mode("overwrite").parquet(f"{store.run_dir(run_id)}/removed")
+        return judged.where("_kept").select(*PREDICTION_COLUMNS)
 
-def current(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The newest complete version of the table, or None before the first."""
-    for number in reversed(_numbers(spark, folder)):
-        path = f"{folder}/version={number}/table"
-        if storage.exists(spark, f"{path}/_SUCCESS"):
-            return spark.read.schema(PREDICTIONS).parquet(path)
-    return None
+    return store.replace(spark, run_id, rewrite, hook)
 
 
-def clean(spark: SparkSession, predictions: DataFrame, folder: str) -> DataFrame:
-    """Keep each answer's latest prediction, once; archive all other rows; return the new table.
+def rescore(spark: SparkSession, store: PredictionStore, models: dict, run_ts, hook=None) -> DataFrame:
+    """Score every stored prediction again with the current models; returns the new table.
 
-    Rows of one answer that share the latest time stamp but differ elsewhere all stay. Equal rows are
-    counted before the shuffle, so an answer that was appended many times travels as one row.
+    ``models`` has the profiles 'HSP' and 'MLB'. A row belongs to the MLB profile if its first reason
+    is a label of that model, else to HSP. Only reasons, their probabilities and AUD_UPD_DTTM change.
+    Rows whose comment now counts as an outlier are removed. Each distinct comment is scored once.
     """
-    version = f"{folder}/version={max(_numbers(spark, folder), default=0) + 1}"
-    counted = predictions.groupBy(*PREDICTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    newest = F.max("AUD_INS_DTTM").over(Window.partitionBy(*ANSWER))
-    judged = counted.withColumn("_newest", newest).withColumn("_kept", F.col("AUD_INS_DTTM").eqNullSafe(F.col("_newest")))
-    judged.drop("_newest").write.parquet(f"{version}/judged")
-    judged = spark.read.parquet(f"{version}/judged")
-    dropped = F.col("_copies") - F.col("_kept").cast("long")
-    removed = judged.where(dropped > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), dropped)))
-    removed.select(*PREDICTION_COLUMNS).write.parquet(f"{version}/removed")
-    judged.where("_kept").select(*PREDICTION_COLUMNS).write.parquet(f"{version}/table")
-    storage.remove_own(spark, f"{version}/judged")
-    return current(spark, folder)
+    ts = pub.timestamp_text(run_ts)
+    run_id = pub.run_id("rescore", run_ts=ts, models=[(m.labels, m.intercepts) for m in models.values()])
+
+    def rewrite(predictions: DataFrame) -> DataFrame:
+        folder = storage.new_folder(spark, "rescored-comments")
+        profile = F.when(F.col("DETRACTION_REASON_1").isin(list(models["MLB"].labels)), "MLB").otherwise("HSP")
+        rows = predictions.withColumns({"_profile": profile, "_text": F.coalesce("COMMENT", F.lit(""))})
+        texts = rows.select("_profile", "_text").distinct()
+        for name, model in models.items():
+            scored = expand_prediction(classify(texts.where(F.col("_profile") == name), model, "_text"))
+            scored.where(~pub.is_outlier()).write.mode("append").parquet(folder)
+        new = dict(zip(("DETRACTION_REASON_1", "DETRACTION_REASON_1_PROB", "DETRACTION_REASON_2", "DETRACTION_REASON_2_PROB"),
+                       PREDICTION_FIELDS, strict=True))
+        joined = rows.drop(*new).join(spark.read.parquet(folder), ["_profile", "_text"])
+        return (joined.withColumnsRenamed({old: name for name, old in new.items()})
+                .withColumn("AUD_UPD_DTTM", F.lit(ts).cast("timestamp_ntz")).select(*PREDICTION_COLUMNS))
+
+    return store.replace(spark, run_id, rewrite, hook)
 
 
 CLEAN_PREDICTIONS_TABLE_SQL = """

@@ -52,9 +52,44 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears complete or not at all; fails if the name is taken."""
+    draft = f"{path}.{uuid.uuid4().hex[:12]}.draft"
+    write_text(spark, draft, text)
+    fs, p = _fs(spark, path)
+    if fs.exists(p) or not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(draft), p):
+        raise FileExistsError(path)
+
+
+def list_files(spark: SparkSession, path: str, ending: str) -> list[str]:
+    """All files under a folder whose names have this ending, in order; none if the folder is missing."""
+    fs, p = _fs(spark, path)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            found.append(str(files.next().getPath()))
+    return sorted(f for f in found if f.endswith(ending))
+
+
+def move_into(spark: SparkSession, path: str, folder: str, name: str) -> None:
+    """Move a file to a folder under a new name. A file that is gone was moved before."""
+    fs, p = _fs(spark, path)
+    _, target = _fs(spark, folder)
+    fs.mkdirs(target)
+    moved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, name)
+    if fs.exists(p) and not fs.rename(p, moved):
+        raise OSError(f"could not move {path} to {moved}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file written by ``write_text``."""
-    return spark.read.text(path, wholetext=True).first()[0]
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

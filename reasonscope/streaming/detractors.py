@@ -7,11 +7,12 @@ Survey answers arrive as a stream (ordered by ``LOADED_AT``). Two jobs read it:
   writes a Parquet folder through the file sink, whose commit log makes each micro-batch
   appear exactly once across restarts.
 
-* ``start_scoring`` classifies the same rows and appends them to a predictions folder. Outliers
-  are dropped, rows that cannot be stored go to a rejected folder, and per order only the
-  answers with the earliest ``LOADED_AT`` are published; that rule is kept across micro-batches
-  in the streaming state store (one timestamp per published order). Each micro-batch writes its
-  own sub-folder, so a replayed batch replaces its own output instead of duplicating it.
+* ``start_scoring`` classifies the same rows and appends them to the predictions table that the
+  daily jobs use. Outliers are dropped, rows that cannot be stored go to a rejected folder, and per
+  order only the answers with the earliest ``LOADED_AT`` are published; that rule is kept across
+  micro-batches in the streaming state store (one timestamp per published order). Orders that a
+  daily job has published meanwhile are left out. Each micro-batch is a run of its own in the
+  table's store, so a replayed batch is appended once.
 
 The stored predictions the extract is compared with are snapshotted into the checkpoint folder
 at the first start, so a restart sees the table as it was then.
@@ -30,8 +31,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from reasonscope.functions.text import normalize_for_profile
 from reasonscope.operators.extract import project_batch
 from reasonscope.plans import publish as pub
+from reasonscope.plans.store import PredictionStore
 from reasonscope.sources import storage
-from reasonscope.sources.tables import PREDICTIONS, SURVEY_RESPONSES
+from reasonscope.sources.tables import SURVEY_RESPONSES
 
 
 def responses_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,7 +65,8 @@ def unscored_detractors(stream: DataFrame, scored_orders: DataFrame, profile, ke
         (F.col("ROL") == "B") & (F.col("NPS") == -1) & F.col("SITE").isin(list(profile.sites))
         & F.col("COMMENTS").isNotNull()
     )
-    whole_row = F.sha2(F.to_json(F.struct(*SURVEY_RESPONSES.names)), 256)
+    microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    whole_row = F.sha2(F.to_json(F.struct(*SURVEY_RESPONSES.names), microseconds), 256)
     rows = rows.withColumn("_row", whole_row).dropDuplicates(["_row"]).drop("_row")
     rows = rows.join(scored_orders, "ORDER_ID", "left_anti")
     return project_batch(rows, keep)
@@ -135,25 +138,27 @@ def gated_stream(stream: DataFrame, scored_orders: DataFrame, profile) -> DataFr
     phrases = list(profile.outlier_phrases)
     normalised = normalize_for_profile(F.col("COMMENTS"), profile)
     rows = rows.withColumn("_outlier", normalised.isin(phrases) if phrases else F.lit(False))
-    return rows.groupBy("ORDER_ID").applyInPandasWithState(
+    # Rows without an order are only rejected; grouped by survey, they do not all meet in one task.
+    return rows.withColumn("_group", F.coalesce("ORDER_ID", "SURVEY_ID")).groupBy("_group").applyInPandasWithState(
         _earliest_per_order, GATE_SCHEMA, GATE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def _publish_micro_batch(model, tag: str, out_dir: str):
+def _publish_micro_batch(store: PredictionStore, model, tag: str, stream_id: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, run_id = batch.sparkSession, f"{stream_id}-{batch_id}"
+        rejected = f"{store.run_dir(run_id)}/rejected"
         batch = batch.persist()
         try:
-            publish = batch.where(F.col("status") == "publish").drop("status")
-            scored = pub.classify_batch(publish, model)
-            rows = pub.to_prediction_rows(
-                scored, None, tag, audit_ts=F.date_trunc("second", F.col("LOADED_AT")).cast("timestamp_ntz")
-            )
-            # a replayed micro-batch rewrites its own folder, never another batch's
-            rows.write.mode("overwrite").parquet(f"{out_dir}/published/batch={batch_id}")
-            batch.where(F.col("status") == "rejected").drop("status").write.mode("overwrite").parquet(
-                f"{out_dir}/rejected/batch={batch_id}"
-            )
+            if not storage.exists(spark, f"{rejected}/_SUCCESS"):
+                batch.where(F.col("status") == "rejected").drop("status").write.mode("overwrite").parquet(rejected)
+
+            def rows() -> DataFrame:
+                publish = store.unpublished(batch.where(F.col("status") == "publish").drop("status"), stream_id)
+                second = F.date_trunc("second", F.col("LOADED_AT")).cast("timestamp_ntz")
+                return pub.to_prediction_rows(pub.classify_batch(publish, model), None, tag, audit_ts=second)
+
+            store.append_once(spark, run_id, rows)
         finally:
             batch.unpersist()
 
@@ -161,23 +166,16 @@ def _publish_micro_batch(model, tag: str, out_dir: str):
 
 
 def start_scoring(
-    spark: SparkSession, stream: DataFrame, predictions: DataFrame, model, tag: str, out_dir: str,
-    checkpoint: str, available_now: bool = True,
+    spark: SparkSession, stream: DataFrame, store: PredictionStore, model, tag: str, checkpoint: str,
+    available_now: bool = True,
 ):
-    """Start continuous scoring; returns the StreamingQuery."""
-    orders = scored_orders_snapshot(spark, predictions, checkpoint)
+    """Start continuous scoring into the store's table; returns the StreamingQuery."""
+    orders = scored_orders_snapshot(spark, store.read(spark), checkpoint)
     gated = gated_stream(stream, orders, model.profile)
+    stream_id = pub.run_id("stream", checkpoint=checkpoint, profile=model.profile.name)
     writer = (
-        gated.writeStream.foreachBatch(_publish_micro_batch(model, tag, out_dir))
+        gated.writeStream.foreachBatch(_publish_micro_batch(store, model, tag, stream_id))
         .option("checkpointLocation", f"{checkpoint}/scoring").outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
-
-
-def published_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All rows the scoring stream appended so far."""
-    path = f"{out_dir}/published"
-    if not storage.exists(spark, path):
-        return spark.createDataFrame([], PREDICTIONS)
-    return spark.read.schema(PREDICTIONS).parquet(path).select(*PREDICTIONS.names)

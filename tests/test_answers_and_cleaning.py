@@ -1,14 +1,20 @@
-"""Ticked reasons against single classifications, and repeated cleaning of the predictions table."""
+"""Ticked reasons against single classifications, and rewriting of the predictions table."""
 
 from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from reasonscope import catalog
+from reasonscope.operators import model as model_ops
+from reasonscope.operators.decide import classify
 from reasonscope.plans import cleaning
-from reasonscope.sources import storage
+from reasonscope.plans.store import TableChangedError
 from reasonscope.sources import tables as tbl
 
+from helpers import Rows
+
 
 def test_ticked_reasons_count_every_classified_row(spark, sf0001):
     got = catalog.ticked_vs_predicted_reasons(spark, sf0001).collect()
@@ -24,13 +30,55 @@ def test_ticked_reasons_count_every_classified_row(spark, sf0001):
 
 
 def test_cleaning_again_changes_nothing_and_archives_the_rest(spark, sf0001):
+    history, store = tbl.prediction_history(spark, sf0001), catalog.new_store(spark, sf0001)
+    once = cleaning.clean(spark, store, "first").collect()
+    removed = spark.read.schema(tbl.PREDICTIONS).parquet(f"{store.run_dir('first')}/removed")
+    assert Counter(history.collect()) == Counter(once) + Counter(removed.collect())
+    assert Counter(cleaning.clean(spark, store, "second").collect()) == Counter(once)
+    # other jobs now use the cleaned table
+    assert Counter(store.read(spark).collect()) == Counter(once)
+
+
+class Stop(RuntimeError):
+    pass
+
+
+@pytest.mark.parametrize("stop_at", ["written", "replaced"])
+def test_stopped_rescoring_leaves_a_whole_table(spark, sf0001, stop_at):
+    store, history = catalog.new_store(spark, sf0001), Counter(tbl.prediction_history(spark, sf0001).collect())
+    models = {name: model_ops.load_stored(spark, sf0001, name) for name in ("HSP", "MLB")}
+
+    def hook(step):
+        if step == stop_at:
+            raise Stop(step)
+
+    want = Counter(catalog.rescore_published(spark, sf0001).collect())
+    with pytest.raises(Stop):
+        cleaning.rescore(spark, store, models, "2024-07-01", hook)
+    assert Counter(store.read(spark).collect()) == (history if stop_at == "written" else want)
+    assert Counter(cleaning.rescore(spark, store, models, "2024-07-01").collect()) == want
+
+
+def test_rescored_rows_have_the_current_models_reasons(spark, sf0001):
     history = tbl.prediction_history(spark, sf0001)
-    folder = storage.new_folder(spark, "cleaned")
-    once = cleaning.clean(spark, history, folder)
-    removed = spark.read.schema(once.schema).parquet(f"{folder}/version=1/removed")
-    assert Counter(history.collect()) == Counter(once.collect()) + Counter(removed.collect())
-    twice = cleaning.clean(spark, once, folder)
-    assert Counter(twice.collect()) == Counter(once.collect())
-    # a version that was not completed is ignored
-    storage.write_text(spark, f"{folder}/version=9/table/part", "")
-    assert cleaning.current(spark, folder).count() == once.count()
+    got = catalog.rescore_published(spark, sf0001)
+    models = {name: model_ops.load_stored(spark, sf0001, name) for name in ("HSP", "MLB")}
+    mlb = F.col("DETRACTION_REASON_1").isin(list(models["MLB"].labels))
+    want = None
+    for rows, model in ((history.where(mlb), models["MLB"]), (history.where(~mlb), models["HSP"])):
+        p = F.col("prediction")
+        scored = classify(rows, model, "COMMENT").where(p["predicted_clase1"] != "Outlier").withColumns({
+            "DETRACTION_REASON_1": p["predicted_clase1"], "DETRACTION_REASON_1_PROB": p["predicted_clase1_proba"],
+            "DETRACTION_REASON_2": p["predicted_clase2"], "DETRACTION_REASON_2_PROB": p["predicted_clase2_proba"],
+            "AUD_UPD_DTTM": F.lit("2024-07-01").cast("timestamp_ntz")}).select(*history.columns)
+        want = scored if want is None else want.union(scored)
+    assert Rows(got.collect()) == Rows(want.collect())
+    assert got.count() < history.count()
+
+
+def test_rewriting_fails_if_rows_were_appended_meanwhile(spark, sf0001):
+    store = catalog.new_store(spark, sf0001)
+    before = store.read(spark).count()
+    with pytest.raises(TableChangedError):
+        store.replace(spark, "r", lambda t: t, lambda step: store.append(tbl.prediction_history(spark, sf0001).limit(3)))
+    assert store.read(spark).count() == before + 3
