@@ -7,7 +7,8 @@ per-process cache, because Spark has no stemming function of its own.
 The regions RV, R1 and R2 and the five steps (attached pronoun, standard suffix, verb suffixes
 starting with ``y``, other verb suffixes, residual suffix) follow the Snowball definition. The
 comments classify text after accents were folded to ASCII, so the accented suffixes rarely match,
-but they are kept so that the function is a faithful stemmer for any Spanish word.
+but they are kept so that the function is a faithful stemmer for any Spanish word. The endings
+``-ación`` and ``-ución`` also count without their accent, as in newer versions of the definition.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ STEP1_DELETE = (
     "anza", "anzas", "ico", "ica", "icos", "icas", "ismo", "ismos", "able", "ables", "ible", "ibles",
     "ista", "istas", "oso", "osa", "osos", "osas", "amiento", "amientos", "imiento", "imientos",
 )
-STEP1_DELETE_IC = ("adora", "ador", "ación", "adoras", "adores", "aciones", "ante", "antes", "ancia", "ancias")
+STEP1_DELETE_IC = ("adora", "ador", "ación", "acion", "adoras", "adores", "aciones", "ante", "antes", "ancia", "ancias")
 STEP1_LOG = ("logía", "logías")
-STEP1_U = ("ución", "uciones")
+STEP1_U = ("ución", "ucion", "uciones")
 STEP1_ENTE = ("encia", "encias")
 STEP1_AMENTE = ("amente",)
 STEP1_MENTE = ("mente",)

@@ -119,6 +119,21 @@ def test_backfill_equals_day_by_day(spark, sf001):
     assert store.appended(spark).count() == len(want)
 
 
+def test_backfill_leaves_out_orders_that_others_publish_meanwhile(spark, sf001):
+    first, last = dt.date(2024, 3, 4), dt.date(2024, 3, 12)
+    store, model, responses = _setup(spark, sf001)
+
+    def other_writer(step):
+        if step == "day:2024-03-07":
+            pub.score_and_publish(spark, responses, store, model, "2024-03-10", "2024-03-10 06:00:00", "another")
+
+    got = backfill_ops.backfill(spark, responses, store, model, first, last, TAG, hook=other_writer).cache()
+    others = store.appended(spark).where(F.col("AUD_FROM_INTERFACE") == "another")
+    assert others.count() > 0 and got.count() > 0
+    assert got.join(others, "ORD_ORDER_ID", "left_semi").count() == 0
+    assert got.where("RESPONSE_END_DT > '2024-03-07'").count() > 0
+
+
 def test_export_round_trip(spark, sf001):
     back = catalog.export_delimited(spark, sf001)
     orig = tbl.prediction_history(spark, sf001)

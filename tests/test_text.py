@@ -50,7 +50,8 @@ def test_portuguese_profile_keeps_words_unstemmed(spark):
     [
         ("envio", "envi"), ("llego", "lleg"), ("dias", "dias"), ("tarde", "tard"), ("toda", "tod"),
         ("bien", "bien"), ("comentarios", "comentari"), ("caro", "car"), ("mal_estado", "mal_est"),
-        ("aplicaciones", "aplic"), ("rapidamente", "rapid"), ("felicidades", "felic"),
+        ("aplicaciones", "aplic"), ("aplicacion", "aplic"), ("devolucion", "devolu"), ("devoluciones", "devolu"),
+        ("rapidamente", "rapid"), ("felicidades", "felic"),
         ("comiendolo", "com"), ("averiguen", "averig"), ("", ""), ("x", "x"),
     ],
 )
