@@ -62,14 +62,20 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def list_files(spark: SparkSession, path: str, ending: str) -> list[str]:
-    """All files under a folder whose names have this ending, in order; none if the folder is missing."""
+    """Files with this ending in a folder and its direct subfolders, in order; none if it is missing.
+
+    The names come back as one text: asking for them one by one is slow for tables of many files.
+    """
     fs, p = _fs(spark, path)
-    found = []
-    if fs.exists(p):
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            found.append(str(files.next().getPath()))
-    return sorted(f for f in found if f.endswith(ending))
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(p))
+    found = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(entries))
+    objects = spark.sparkContext._gateway.new_array(jvm.Object, len(found))
+    jvm.System.arraycopy(found, 0, objects, 0, len(found))
+    names = jvm.org.apache.commons.lang3.StringUtils.join(objects, "\n")
+    return sorted(f for f in names.split("\n") if f.endswith(ending))
 
 
 def move_into(spark: SparkSession, path: str, folder: str, name: str) -> None:
