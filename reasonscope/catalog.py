@@ -235,6 +235,11 @@ def nps_points_lost_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame
     return answers.nps_points_lost_by_reason(tbl.survey_responses(spark, tables_dir), tbl.prediction_history(spark, tables_dir))
 
 
+def recovery_after_complaint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often customers answer better after a complaint, to see which problems lose them for good."""
+    return answers.recovery_after_complaint(tbl.survey_responses(spark, tables_dir), tbl.prediction_history(spark, tables_dir))
+
+
 def ticked_vs_predicted_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticked against predicted reasons, to watch the models without new labels."""
     models = [model_ops.load_stored(spark, tables_dir, name) for name in ("HSP", "MLB")]

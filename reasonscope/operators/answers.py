@@ -46,6 +46,16 @@ def rejected_rows_report(responses: DataFrame, predictions: DataFrame, sites) ->
     ).where("rejected > 0")
 
 
+def latest_reasons(predictions: DataFrame) -> DataFrame:
+    """(ORD_ORDER_ID, reason): first reason of each order's latest prediction."""
+    newest = Window.partitionBy("ORD_ORDER_ID").orderBy(
+        F.desc("AUD_INS_DTTM"), F.desc("DETRACTION_REASON_1_PROB"), F.asc("DETRACTION_REASON_1")
+    )
+    return predictions.withColumn("_n", F.row_number().over(newest)).where("_n = 1").select(
+        "ORD_ORDER_ID", F.col("DETRACTION_REASON_1").alias("reason")
+    )
+
+
 def nps_points_lost_by_reason(responses: DataFrame, predictions: DataFrame) -> DataFrame:
     """Net Promoter Score points that each predicted reason costs a site per month.
 
@@ -54,18 +64,12 @@ def nps_points_lost_by_reason(responses: DataFrame, predictions: DataFrame) -> D
     surveys = latest_versions(
         responses.select("SURVEY_ID", "LOADED_AT", "ORDER_ID", "NPS", "SITE", "END_DATE", "ROL")
     ).where((F.col("ROL") == "B") & F.col("NPS").isNotNull())
-    newest = Window.partitionBy("ORD_ORDER_ID").orderBy(
-        F.desc("AUD_INS_DTTM"), F.desc("DETRACTION_REASON_1_PROB"), F.asc("DETRACTION_REASON_1")
-    )
-    reasons = predictions.withColumn("_n", F.row_number().over(newest)).where("_n = 1").select(
-        "ORD_ORDER_ID", F.col("DETRACTION_REASON_1").alias("reason")
-    )
     month = F.trunc(F.col("END_DATE").cast("date"), "month")
     # only detractors keep their order, so all other surveys collapse before the join
     order = F.when(F.col("NPS") == -1, F.col("ORDER_ID"))
     counted = (
         surveys.groupBy("SITE", month.alias("month"), "NPS", order.alias("ORD_ORDER_ID")).agg(F.count(F.lit(1)).alias("n"))
-        .join(reasons, "ORD_ORDER_ID", "left")
+        .join(latest_reasons(predictions), "ORD_ORDER_ID", "left")
         .groupBy("SITE", "month", "NPS", "reason").agg(F.sum("n").alias("n"))
     )
     whole = Window.partitionBy("SITE", "month")
@@ -79,6 +83,49 @@ def nps_points_lost_by_reason(responses: DataFrame, predictions: DataFrame) -> D
     )
 
 
+def next_answers(surveys: DataFrame) -> DataFrame:
+    """(BUYER_ID, END_DATE, next): time and NPS of what each customer answered next, NULL after the last.
+
+    Of several answers at one instant the lowest SURVEY_ID counts. Answers are ordered within a day
+    first and then by day, so that a customer account with very many answers is not one task's work.
+    """
+    instants = surveys.where(F.col("BUYER_ID").isNotNull() & F.col("END_DATE").isNotNull()).groupBy(
+        "BUYER_ID", "END_DATE").agg(F.min(F.struct("SURVEY_ID", "NPS"))["NPS"].alias("NPS"))
+    instants = instants.select("BUYER_ID", F.col("END_DATE").cast("date").alias("day"), F.struct("END_DATE", "NPS").alias("answer"))
+    later_day = F.lead("first").over(Window.partitionBy("BUYER_ID").orderBy("day")).alias("later")
+    days = instants.groupBy("BUYER_ID", "day").agg(F.min("answer").alias("first")).select("BUYER_ID", "day", later_day)
+    same_day = F.lead("answer").over(Window.partitionBy("BUYER_ID", "day").orderBy("answer"))
+    return instants.withColumn("same", same_day).join(days, ["BUYER_ID", "day"]).select(
+        "BUYER_ID", "answer.END_DATE", F.coalesce("same", "later").alias("next"))
+
+
+def recovery_after_complaint(responses: DataFrame, predictions: DataFrame) -> DataFrame:
+    """How many complaints per site and reason were followed by a better answer of the same customer.
+
+    A survey counts in its latest version. The next answer may be about any order on any site. A
+    complaint without a customer has none; one without a prediction has reason NULL.
+    """
+    surveys = latest_versions(
+        responses.select("SURVEY_ID", "LOADED_AT", "ORDER_ID", "NPS", "SITE", "END_DATE", "ROL", "BUYER_ID")
+    ).where((F.col("ROL") == "B") & F.col("NPS").isNotNull())
+    complaints = surveys.where("NPS = -1").select("SITE", F.col("ORDER_ID").alias("ORD_ORDER_ID"), "BUYER_ID", "END_DATE")
+    follows = next_answers(surveys)
+    # complaints without a customer find nothing and stay out of the join, where they would share a task
+    followed = complaints.where("BUYER_ID IS NOT NULL").join(follows, ["BUYER_ID", "END_DATE"], "left").unionByName(
+        complaints.where("BUYER_ID IS NULL").withColumn("next", F.lit(None).cast(follows.schema["next"].dataType)))
+    days = F.date_diff(F.col("next.END_DATE").cast("date"), F.col("END_DATE").cast("date"))
+    totals = ("complaints", "returned", "recovered", "days")
+    return (
+        followed.groupBy("SITE", "ORD_ORDER_ID").agg(
+            F.count(F.lit(1)).alias("complaints"), F.count("next").alias("returned"),
+            F.count_if(F.col("next.NPS") != -1).alias("recovered"), F.sum(days).alias("days"))
+        .join(latest_reasons(predictions), "ORD_ORDER_ID", "left")
+        .groupBy("SITE", "reason").agg(*[F.sum(c).alias(c) for c in totals])
+        .select("SITE", "reason", "complaints", "returned", "recovered",
+                F.try_divide("recovered", "returned").alias("recovery_rate"), F.try_divide("days", "returned").alias("mean_days"))
+    )
+
+
 def ticked_vs_predicted_reasons(responses: DataFrame, models) -> DataFrame:
     """How the reasons that detractors ticked relate to those the models read in their comments."""
     read = None
@@ -141,3 +188,24 @@ FROM surveys s JOIN totals t ON s.SITE IS NOT DISTINCT FROM t.SITE AND s.month I
 LEFT JOIN reasons r ON r.ORD_ORDER_ID = s.ORDER_ID
 WHERE s.NPS = -1 GROUP BY s.SITE, s.month, r.reason
 """
+
+RECOVERY_AFTER_COMPLAINT_SQL = """
+WITH latest AS (
+  SELECT * FROM survey_responses
+  QUALIFY row_number() OVER (PARTITION BY SURVEY_ID ORDER BY LOADED_AT DESC NULLS LAST, ORDER_ID DESC NULLS LAST,
+    NPS DESC NULLS LAST, SITE DESC NULLS LAST, END_DATE DESC NULLS LAST, ROL DESC NULLS LAST, BUYER_ID DESC NULLS LAST) = 1),
+surveys AS (SELECT * FROM latest WHERE ROL = 'B' AND NPS IS NOT NULL),
+reasons AS (
+  SELECT ORD_ORDER_ID, DETRACTION_REASON_1 AS reason FROM prediction_history
+  QUALIFY row_number() OVER (PARTITION BY ORD_ORDER_ID ORDER BY AUD_INS_DTTM DESC NULLS LAST,
+    DETRACTION_REASON_1_PROB DESC NULLS LAST, DETRACTION_REASON_1 NULLS FIRST) = 1),
+followed AS (
+  SELECT c.SITE, c.ORDER_ID, n.NPS, date_diff('day', CAST(c.END_DATE AS DATE), CAST(n.END_DATE AS DATE)) AS days
+  FROM surveys c LEFT JOIN surveys n ON n.BUYER_ID = c.BUYER_ID AND n.END_DATE > c.END_DATE
+  WHERE c.NPS = -1
+  QUALIFY row_number() OVER (PARTITION BY c.SURVEY_ID ORDER BY n.END_DATE, n.SURVEY_ID NULLS FIRST) = 1)
+SELECT f.SITE, r.reason, count(*) AS complaints, count(f.NPS) AS returned, count(*) FILTER (f.NPS <> -1) AS recovered,
+       count(*) FILTER (f.NPS <> -1) / nullif(count(f.NPS), 0) AS recovery_rate, avg(f.days) AS mean_days
+FROM followed f LEFT JOIN reasons r ON r.ORD_ORDER_ID = f.ORDER_ID
+GROUP BY f.SITE, r.reason
+"""

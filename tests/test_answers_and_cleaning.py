@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reasonscope import catalog
+from reasonscope.operators import answers
 from reasonscope.operators import model as model_ops
 from reasonscope.operators.decide import classify
 from reasonscope.plans import cleaning
@@ -29,6 +30,22 @@ def test_ticked_reasons_count_every_classified_row(spark, sf0001):
     assert all(s == pytest.approx(1) for s in shares.values())
 
 
+def test_next_answers_within_and_across_days(spark):
+    rows = [  # made-up surveys: id, customer, time, score
+        (1, 7, "2024-01-01 10:00:00", -1), (2, 7, "2024-01-01 11:00:00", 0), (4, 7, "2024-01-05 09:00:00", 1),
+        (3, 7, "2024-01-05 09:00:00", -1), (5, 8, "2024-01-02 00:00:00", -1), (6, None, "2024-01-02 00:00:00", -1),
+        (7, 8, None, 1),
+    ]
+    surveys = spark.createDataFrame(rows, "SURVEY_ID long, BUYER_ID long, t string, NPS int").withColumn(
+        "END_DATE", F.col("t").cast("timestamp_ntz"))
+    got = {(r.BUYER_ID, str(r.END_DATE)): r.next and (str(r.next.END_DATE), r.next.NPS)
+           for r in answers.next_answers(surveys).collect()}
+    assert got == {
+        (7, "2024-01-01 10:00:00"): ("2024-01-01 11:00:00", 0), (7, "2024-01-01 11:00:00"): ("2024-01-05 09:00:00", -1),
+        (7, "2024-01-05 09:00:00"): None, (8, "2024-01-02 00:00:00"): None,
+    }
+
+
 def test_cleaning_again_changes_nothing_and_archives_the_rest(spark, sf0001):
     history, store = tbl.prediction_history(spark, sf0001), catalog.new_store(spark, sf0001)
     once = cleaning.clean(spark, store, "first").collect()

@@ -20,6 +20,7 @@ CASES = [
     ("reason_share_by_site_week", catalog.reason_share_by_site_week, answers.REASON_SHARE_BY_SITE_WEEK_SQL),
     ("rejected_rows_report", catalog.rejected_rows_report, answers.REJECTED_ROWS_REPORT_SQL),
     ("nps_points_lost_by_reason", catalog.nps_points_lost_by_reason, answers.NPS_POINTS_LOST_BY_REASON_SQL),
+    ("recovery_after_complaint", catalog.recovery_after_complaint, answers.RECOVERY_AFTER_COMPLAINT_SQL),
     ("clean_predictions_table", catalog.clean_predictions_table, cleaning.CLEAN_PREDICTIONS_TABLE_SQL),
     ("null_profile", catalog.null_profile, reports.NULL_PROFILE_SQL),
     ("attach_sentiment", catalog.attach_sentiment, affect.ATTACH_SENTIMENT_SQL),
