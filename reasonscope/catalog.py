@@ -315,13 +315,13 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def smote_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact five nearest same-class neighbours of every prepared HSP training comment."""
     _, _, vectors = _whole_set_vectors(spark, tables_dir)
-    return sampling.exact_neighbors(vectors)
+    return sampling.exact_neighbors(cut_lineage(vectors))
 
 
 def smote_neighbors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate five nearest same-class neighbours (LSH candidates, exact distances)."""
     _, _, vectors = _whole_set_vectors(spark, tables_dir)
-    return sampling.approx_neighbors(vectors)
+    return sampling.approx_neighbors(cut_lineage(vectors))
 
 
 def smote_oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
