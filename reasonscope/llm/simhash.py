@@ -1,14 +1,13 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
 A fingerprint holds, for each of 64 bits, whether the bit is set in over half of the hashes of the
-text's word shingles. Fingerprints that differ in few bits are found without comparing pairs: the
-fingerprint is cut into segments, every value in a small Hamming ball around each segment is
-written to an index table, and fingerprints that meet in an entry are compared in full.
-
-An entry's key is the varied segment together with the other segments as they are. With the
-segment alone as key, a large family of near copies would fill one entry and have to be compared
-pair by pair. Here an entry never holds more than a ball's worth of different fingerprints, and
-no link is lost: two fingerprints within the distance always share the entry halfway between them.
+text's word shingles. Fingerprints that differ in few bits are found without comparing all pairs: the
+fingerprint is cut into so many segments that two fingerprints within the distance differ in at
+most one bit of some segment. A table lists the fingerprints under each of their segments; each
+fingerprint looks up all segments within one bit of its own, and what it finds is compared in full.
+
+A large family of near copies can share a segment. The entries of such a segment are divided by the
+rest of the fingerprint, so that no entry holds more than a few neighbours and no link is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,7 +26,8 @@ from reasonscope.llm.words import slices
 from reasonscope.sources import storage
 
 SEED = 42
-SEGMENT_BITS = 16
+#: Different fingerprints that may share a segment before its entries are divided.
+CROWD = 256
 #: Shingle hashes whose bits are counted at once.
 BIT_ROWS = 1 << 17
 
@@ -56,30 +56,67 @@ def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col
     return rows.mapInArrow(run, "id long, fingerprint long")
 
 
-def ball_masks(radius: int) -> list[int]:
-    """Bit patterns that vary a fingerprint by up to ``radius`` bits, segment by segment."""
-    segments = [range(start, start + SEGMENT_BITS) for start in range(0, 64, SEGMENT_BITS)]
-    masks = {0} | {1 << bit for segment in segments for bit in segment}
-    for size in range(2, radius + 1):
-        masks |= {sum(1 << bit for bit in bits) for bits in combinations(range(64), size)}
-    return [m - (1 << 64) if m >> 63 else m for m in sorted(masks)]
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
+
 
+def _segments(max_bits: int) -> list[range]:
+    """Bits of each segment: with two more bits of distance, one more segment is needed."""
+    cuts = np.linspace(0, 64, max_bits // 2 + 2).astype(int).tolist()
+    return [range(start, end) for start, end in zip(cuts, cuts[1:], strict=False)]
 
-def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links (fingerprint, other) between different fingerprints at most ``max_bits`` apart.
 
-    ``max_bits`` is even. Not every pair is listed, but any two fingerprints within the distance
-    are connected: each links to the smallest one in every entry they share.
+def _entries(prints: DataFrame, segments: list[range], vary: bool) -> DataFrame:
+    """(fingerprint, segment, key) with each segment's bits as key.
+
+    With ``vary`` also the keys with one set bit cleared. That reaches all keys one bit away from
+    either side: of two keys that differ in one bit, one has it set.
+    """
+    masks = [(n, sum(1 << b for b in bits), 1 << bit if bit >= 0 else 0)
+             for n, bits in enumerate(segments) for bit in ([-1, *bits] if vary else [-1])]
+    table = F.array(*[F.struct(F.lit(n).alias("segment"), F.lit(_signed(mask)).cast("long").alias("mask"),
+                               F.lit(_signed(bit)).cast("long").alias("bit")) for n, mask, bit in masks])
+    rows = prints.select("fingerprint", F.explode(table).alias("m"))
+    own = F.col("fingerprint").bitwiseAND(F.col("m.mask"))
+    return (rows.filter(F.col("fingerprint").bitwiseAND(F.col("m.bit")) == F.col("m.bit"))
+            .select("fingerprint", "m.segment", own.bitwiseXOR(F.col("m.bit")).alias("key")))
+
+
+def _divide(entries: DataFrame, segments: list[range], radius: int) -> DataFrame:
+    """Entries repeated for each value of the bits outside their segment that is up to ``radius`` bits away."""
+    def balls(bits: range) -> Column:
+        others = [b for b in range(64) if b not in bits]
+        masks = [sum(1 << b for b in chosen) for size in range(radius + 1) for chosen in combinations(others, size)]
+        return F.array(*[F.lit(_signed(m)).cast("long") for m in masks])
+
+    others = [_signed(~sum(1 << b for b in bits) & (1 << 64) - 1) for bits in segments]
+    rest = F.element_at(F.array(*[F.lit(m).cast("long") for m in others]), F.col("segment") + 1)
+    ball = F.element_at(F.array(*[balls(bits) for bits in segments]), F.col("segment") + 1)
+    return (entries.select("*", F.col("fingerprint").bitwiseAND(rest).alias("own"), F.explode(ball).alias("mask"))
+            .select("fingerprint", "segment", "key", F.col("own").bitwiseXOR(F.col("mask")).alias("rest")))
+
+
+def links(prints: DataFrame, max_bits: int = 2, crowd: int = CROWD) -> DataFrame:
+    """All pairs (fingerprint, other) of different fingerprints at most ``max_bits`` apart, the larger first.
+
+    Segments that more than ``crowd`` different fingerprints share are divided by their other bits.
     """
-    if max_bits % 2:
-        raise ValueError("max_bits must be even: entries lie halfway between two fingerprints")
-    masks = F.array(*[F.lit(m).cast("long") for m in ball_masks(max_bits // 2)])
-    probes = prints.select("fingerprint").distinct().select(
-        "fingerprint", F.explode(F.transform(masks, lambda m: F.col("fingerprint").bitwiseXOR(m))).alias("entry"))
-    met = probes.withColumn("other", F.min("fingerprint").over(Window.partitionBy("entry")))
-    return (met.filter((F.col("fingerprint") != F.col("other"))
-                       & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits))
-            .select("fingerprint", "other").distinct())
+    segments = _segments(max_bits)
+    prints = prints.select("fingerprint").distinct()
+    table, probes = _entries(prints, segments, vary=False), _entries(prints, segments, vary=True)
+    place = ["segment", "key"]
+    crowded = table.groupBy(*place).count().filter(F.col("count") > crowd).select(*place)
+
+    def met(listed: DataFrame, sought: DataFrame, on: list[str]) -> DataFrame:
+        a, b = F.col("fingerprint"), F.col("other")
+        return (sought.join(listed.withColumnRenamed("fingerprint", "other"), on)
+                .filter((a != b) & (F.bit_count(a.bitwiseXOR(b)) <= max_bits))
+                .select(F.greatest(a, b).alias("fingerprint"), F.least(a, b).alias("other")))
+
+    few = met(table.join(crowded, place, "left_anti"), probes, place)
+    many = met(*[_divide(side.join(crowded, place, "left_semi"), segments, (max_bits + 1) // 2) for side in (table, probes)],
+               [*place, "rest"])
+    return few.union(many).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
