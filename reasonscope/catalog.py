@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reasonscope import profiles
 from reasonscope.functions.text import normalize_for_profile
 from reasonscope.operators import affect as affect_ops
-from reasonscope.operators import answers, explain, features, linear, reports, sampling
+from reasonscope.operators import answers, explain, features, labelling, linear, reports, sampling
 from reasonscope.operators import metrics as metrics_ops
 from reasonscope.operators import split as split_ops
 from reasonscope.operators import model as model_ops
@@ -26,9 +26,12 @@ from reasonscope.operators.decide import PREDICTION_FIELDS, classify, rank_reaso
 from reasonscope.operators.training_set import build_training_set
 from reasonscope.plans import backfill as backfill_ops
 from reasonscope.plans import cleaning
+from reasonscope.plans import edits
 from reasonscope.plans import etl
+from reasonscope.plans import label_review
 from reasonscope.plans import publish as pub
 from reasonscope.plans import train as train_ops
+from reasonscope.plans import tuning
 from reasonscope.plans.model_store import ModelStore, retrain
 from reasonscope.plans.store import PredictionStore
 from reasonscope.sources import delimited, storage
@@ -257,6 +260,12 @@ def rescore_published(spark: SparkSession, tables_dir: str, run_ts="2024-07-01 0
     return cleaning.rescore(spark, new_store(spark, tables_dir), models, run_ts)
 
 
+def update_edited_answers(spark: SparkSession, tables_dir: str, run_ts="2024-07-01 00:00:00") -> DataFrame:
+    """The predictions table after following customers who edited their survey answers."""
+    models = {name: model_ops.load_stored(spark, tables_dir, name) for name in ("HSP", "MLB")}
+    return edits.update_edited(spark, tbl.survey_responses(spark, tables_dir), new_store(spark, tables_dir), models, run_ts)
+
+
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = reports.null_profile(spark.read.parquet(tbl.table_path(tables_dir, "survey_responses")), "survey_responses")
     b = reports.null_profile(spark.read.parquet(tbl.table_path(tables_dir, "prediction_history")), "prediction_history")
@@ -298,6 +307,21 @@ def build_training_set_mlb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.training_dataset(spark, tables_dir, profiles.MLB)
 
 
+def select_comments_to_label(spark: SparkSession, tables_dir: str, per_reason: int = 200) -> DataFrame:
+    """The comments to label next: those whose reason the models are least sure of, each text once."""
+    responses, found = tbl.survey_responses(spark, tables_dir), None
+    for name in ("HSP", "MLB"):
+        model = model_ops.load_stored(spark, tables_dir, name)
+        part = labelling.unsure_comments(responses, tbl.labelled_comments(spark, tables_dir, model.profile), model, per_reason)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def find_suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand labels beside the reason that a model trained on other comments gives, to find wrong labels."""
+    return label_review.suspect_labels(spark, etl.training_dataset(spark, tables_dir, "HSP"), "HSP")
+
+
 # ---- sampling and training -----------------------------------------------------------------
 
 def _whole_set_vectors(spark: SparkSession, tables_dir: str, profile="HSP"):
@@ -360,12 +384,22 @@ def train_and_evaluate_mlb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train(spark, tables_dir, "MLB").metrics
 
 
-def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retrain the HSP model; the better of it and the stored one is what the model store then loads."""
+def new_model_store(spark: SparkSession, tables_dir: str) -> ModelStore:
+    """A store of models whose current one is the stored HSP model."""
     store = ModelStore(storage.new_folder(spark, "models"))
     model_ops.save(spark, model_ops.load_stored(spark, tables_dir, "HSP"), f"{store.folder}/stored")
     store.use(spark, "stored")
-    return retrain(spark, etl.training_dataset(spark, tables_dir, "HSP"), store)
+    return store
+
+
+def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain the HSP model; the better of it and the stored one is what the model store then loads."""
+    return retrain(spark, etl.training_dataset(spark, tables_dir, "HSP"), new_model_store(spark, tables_dir))
+
+
+def tune_swap_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each pair of limits of the HSP swap rules agrees with the hand labels; the best is put to use."""
+    return tuning.tune_swap_limits(spark, training_set(spark, tables_dir, "HSP"), new_model_store(spark, tables_dir))
 
 
 def model_report_on_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
