@@ -89,6 +89,13 @@ def test_exact_neighbors_match_brute_force(spark):
         assert mine == cands
 
 
+def test_exact_search_returns_no_more_candidates_with_more_blocks(spark):
+    df, rows = _vectors(spark, n_per_class=150)
+    different = df.dropDuplicates(["y", "terms", "weights"])
+    found = sampling._nearest_vectors(different, "y", 5, block=4).groupBy("row_id").count()
+    assert found.agg(F.max("count")).first()[0] <= 5 * sampling.SEARCHED_PARTS
+
+
 def test_approx_neighbors_recall(spark):
     df, rows = _vectors(spark, n_per_class=60)
     want = _brute_force(rows)
