@@ -17,6 +17,11 @@ def test_terms_drop_one_letter_tokens_before_ngrams(spark):
     assert got[3] == [] and got[4] == []
 
 
+def test_tokens_are_extracted_once_per_text(spark):
+    plan = spark.createDataFrame([("uno dos tres",)], "t string").select(features.terms(F.col("t")).alias("terms"))
+    assert plan._jdf.queryExecution().analyzed().toString().count("regexp_extract_all(") == 1
+
+
 def test_word_ngrams_counts(spark):
     df = spark.createDataFrame([(1, "aa bb aa bb")], "row_id long, t string")
     got = {r["term"]: r["count"] for r in features.word_ngrams(df, "row_id", "t").collect()}
