@@ -231,3 +231,18 @@ def test_fit_reaches_the_minimum(spark):
             w2 -= 0.05 * (x.T @ dz / len(t) + 1e-2 * w2)
             b2 -= 0.05 * dz.mean()
         assert found <= _numpy_objective(w2, b2, x, t, 1e-2) * (1 + 1e-4)
+
+
+def test_evaluations_leave_no_shuffle_files(spark):
+    vectors, vocab, x, _ = _dense_problem(spark)
+    index = linear.index_vocabulary(vocab)
+    objective = linear.LinearObjective(linear.pack_features(vectors, index).repartition(40), index.count(), 3)
+
+    def shuffle_files():
+        return set(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n"))
+
+    before = shuffle_files()
+    for _ in range(3):
+        objective.evaluate(np.zeros((x.shape[1], 3)), np.zeros(3))
+    assert not [f for f in shuffle_files() - before if "shuffle_" in f]
+    objective.close()
