@@ -45,6 +45,23 @@ def test_repeated_and_odd_comments(spark, sf0001):
     assert set(s for s, _ in got) == {1} and set(got.values()) == {2}
 
 
+def test_small_and_large_vocabularies_score_alike(spark, sf0001):
+    """A small vocabulary is read where the comments are, without a shuffle; a large one is joined."""
+    model = model_ops.load_stored(spark, sf0001, "HSP")
+    rows = (tbl.survey_responses(spark, sf0001).where("COMMENTS IS NOT NULL").dropDuplicates(["SURVEY_ID"]).orderBy("SURVEY_ID").limit(300)
+            .select("SURVEY_ID", normalize_for_profile(F.col("COMMENTS"), model.profile).alias("t")).persist())
+    local, joined = (decide.with_margins(rows, model, "t", local_limit=limit) for limit in (100_000, 0))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (local, joined)]
+    assert "RoundRobin" not in plans[0] and plans[0].count("BroadcastHashJoin") == 0 < plans[1].count("BroadcastHashJoin")
+    want = {r["SURVEY_ID"]: r["margins"] for r in joined.collect()}
+    got = {r["SURVEY_ID"]: r["margins"] for r in local.collect()}
+    assert len(got) == 300 and got == {survey: pytest.approx(margins, abs=1e-9) for survey, margins in want.items()}
+    comments = rows.select("SURVEY_ID", F.col("t").alias("COMMENTS"))
+    first, second = ({(r["SURVEY_ID"], r["rank"]): r["term"] for r in explain(comments, model, ["SURVEY_ID"], local_limit=limit).collect()}
+                     for limit in (100_000, 0))
+    assert first == second
+
+
 @pytest.fixture
 def models(spark, sf0001):
     store = ModelStore(storage.new_folder(spark, "models"))
