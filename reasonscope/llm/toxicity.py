@@ -26,6 +26,8 @@ SHORTEST, LONGEST = 3, 4
 PASSAGE = 32
 #: Squared gradient that every n-gram starts with: one that is seen a few times hardly moves.
 RARE = 1e-4
+#: Words whose n-grams are worked out together, which bounds the memory for it.
+WORDS_AT_ONCE = 20_000
 #: Labelled texts of each class that the model is fitted on at most.
 TEXTS_PER_CLASS = 3000
 
@@ -36,6 +38,16 @@ def ngram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Words are bracketed, so that beginnings and ends differ from middles, and punctuation around
     a word does not count as part of it.
     """
+    found, starts, before = [], [], 0
+    for at in range(0, max(len(words), 1), WORDS_AT_ONCE):
+        buckets, first = _ngram_buckets(words[at : at + WORDS_AT_ONCE])
+        found.append(buckets.astype(np.int32))
+        starts.append(first + before)
+        before += len(buckets)
+    return np.concatenate(found), np.concatenate(starts)
+
+
+def _ngram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     bare = [f"<{w.strip('.,;:!?()[]{}\"*_-')}>" for w in words]
     sizes = np.fromiter(map(len, bare), dtype=np.int64, count=len(bare))
     codes = np.frombuffer("".join(bare).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
