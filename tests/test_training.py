@@ -246,3 +246,33 @@ def test_evaluations_leave_no_shuffle_files(spark):
         objective.evaluate(np.zeros((x.shape[1], 3)), np.zeros(3))
     assert not [f for f in shuffle_files() - before if "shuffle_" in f]
     objective.close()
+
+
+class _LocalObjective:
+    """The objective of one model per class, worked out in memory, which counts its evaluations."""
+
+    def __init__(self, x, y, alpha):
+        self.x, self.y, self.alpha, self.v, self.m, self.evaluations = x, y, alpha, x.shape[1], int(y.max()) + 1, 0
+
+    def mean_squares(self):
+        return (self.x**2).mean(axis=0)
+
+    def evaluate(self, w, b, models=None):
+        self.evaluations += 1
+        t = np.where(self.y[:, None] == np.arange(self.m), 1.0, -1.0)
+        loss, dz = linear._loss_grad(t * (self.x @ w + b))
+        return (loss.mean(axis=0) + self.alpha / 2 * (w * w).sum(axis=0), self.x.T @ (dz * t) / len(t) + self.alpha * w,
+                (dz * t).mean(axis=0))
+
+
+def test_common_and_rare_terms_are_fitted_in_few_passes():
+    rng = np.random.default_rng(5)
+    x = rng.random((3000, 300)) * (rng.random((3000, 300)) < 0.6 / np.arange(1, 301))
+    x /= np.maximum(np.sqrt((x * x).sum(axis=1, keepdims=True)), 1e-9)
+    y = np.argmax(x @ rng.normal(size=(300, 4)) + rng.normal(size=(3000, 4)) * 0.3, axis=1)
+    objective = _LocalObjective(x, y, 1e-4)
+    w, b, found = linear.lbfgs(objective)
+    value, gw, _ = objective.evaluate(w, b)
+    assert value == pytest.approx(found, rel=1e-12)
+    assert ((gw * gw).sum(axis=0) / 2e-4 <= 1e-4 * value).all()
+    assert objective.evaluations < 100
