@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reasonscope.operators import linear, sampling, split
+from reasonscope.operators import features, linear, sampling, split
+from reasonscope.operators.parallel import save_rows
 
 
 def _rows(spark, sizes):
@@ -276,3 +277,29 @@ def test_common_and_rare_terms_are_fitted_in_few_passes():
     assert value == pytest.approx(found, rel=1e-12)
     assert ((gw * gw).sum(axis=0) / 2e-4 <= 1e-4 * value).all()
     assert objective.evaluations < 100
+
+
+def test_vectors_made_on_the_spot_equal_joined_ones(spark):
+    texts = ["envio tarde envio", "Ñ x", "", None, "caja rota envio tarde", "caja rota"]
+    df = spark.createDataFrame([(i, i % 2, t) for i, t in enumerate(texts)], "row_id long, y int, text string")
+    vocab = features.fit_vocabulary(df.where("row_id != 5"), "row_id", "text").where("term != 'rota'")
+    local = features.local_vocabulary(vocab.select("term", "idf"))
+    found = features.with_names(features.local_vectors(df, "row_id", "text", "y", local), local)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    want = {r["row_id"]: r for r in features.training_vectors(df, "row_id", "text", "y", vocab).collect()}
+    rows = found.collect()
+    assert len(rows) == len(want) == len(texts)
+    for r in rows:
+        assert (r["y"], r["terms"]) == (want[r["row_id"]]["y"], want[r["row_id"]]["terms"])
+        assert r["weights"] == pytest.approx(want[r["row_id"]]["weights"], rel=1e-12)
+
+
+def test_saved_rows_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f}
+
+    before = shuffle_files()
+    rows = save_rows(spark.range(1000).repartition(7).groupBy((F.col("id") % 10).alias("k")).count())
+    assert not shuffle_files() - before
+    assert sorted(map(tuple, rows.collect())) == [(k, 100) for k in range(10)]
