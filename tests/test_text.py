@@ -34,6 +34,14 @@ def test_normalise_cases(spark):
     assert got == [b for _, b in CASES]
 
 
+def test_a_comment_is_read_in_one_pass(spark):
+    df = spark.createDataFrame([(a,) for a, _ in CASES], "c string")
+    for arguments in ((), ("portuguese", False)):
+        plan = df.select(normalize_text(F.col("c"), *arguments))._jdf.queryExecution().executedPlan().toString()
+        assert "regexp_replace" not in plan
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_null_stays_null(spark):
     df = spark.createDataFrame([(None,)], "c string")
     assert df.select(normalize_text(F.col("c"))).first()[0] is None
