@@ -10,7 +10,7 @@ Survey answers arrive as a stream (ordered by ``LOADED_AT``). Two jobs read it:
 * ``start_scoring`` classifies the same rows and appends them to the predictions table that the
   daily jobs use. Outliers are dropped, rows that cannot be stored go to a rejected folder, and per
   order only the answers with the earliest ``LOADED_AT`` are published; that rule is kept across
-  micro-batches in the streaming state store (one timestamp per published order). Orders that a
+  micro-batches by a table in the checkpoint folder (one timestamp per published order). Orders that a
   daily job has published meanwhile are left out. Each micro-batch is a run of its own in the
   table's store, so a replayed batch is appended once.
 
@@ -20,13 +20,8 @@ at the first start, so a restart sees the table as it was then.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reasonscope.functions.text import normalize_for_profile
 from reasonscope.operators.extract import project_batch
@@ -89,72 +84,37 @@ def start_extract(
 
 # ---- continuous scoring --------------------------------------------------------------------
 
-_GATE_FIELDS = [
-    T.StructField("status", T.StringType()),
-    T.StructField("SITE", T.StringType()),
-    T.StructField("CUST_ID", T.LongType()),
-    T.StructField("ORDER_ID", T.LongType()),
-    T.StructField("END_DATE", T.DateType()),
-    T.StructField("NOTA_NPS", T.LongType()),
-    T.StructField("NPS", T.IntegerType()),
-    T.StructField("DETRACTION_REASON", T.StringType()),
-    T.StructField("COMMENTS", T.StringType()),
-    T.StructField("SURVEY_ID", T.LongType()),
-    T.StructField("LOADED_AT", T.TimestampNTZType()),
-]
-GATE_SCHEMA = T.StructType(_GATE_FIELDS)
-GATE_STATE = T.StructType([T.StructField("first_loaded", T.TimestampNTZType())])
-_ROW_COLUMNS = [f.name for f in _GATE_FIELDS if f.name != "status"]
-
-
-def _earliest_per_order(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per order: reject unstorable rows, drop outliers, publish the earliest-loaded answers.
-
-    The state holds the LOADED_AT of the order's first published answers, so a later batch
-    publishes only answers tied with it.
+FIRST_ANSWERS = "ORDER_ID long, LOADED_AT timestamp_ntz, batch long"
+
+
+def first_answers(candidates: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """The rows of a micro-batch with the earliest LOADED_AT of their order, in this and all earlier micro-batches.
+
+    ``folder`` keeps when the first answer of each order was loaded, by the micro-batch that brought it. A replayed
+    micro-batch writes its own part anew and reads only what came before, so it finds the same rows.
     """
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    storable = pdf["ORDER_ID"].notna() & pdf["CUST_ID"].notna() & pdf["NOTA_NPS"].notna()
-    rejected = pdf[~storable]
-    if len(rejected):
-        yield rejected.assign(status="rejected")[["status"] + _ROW_COLUMNS]
-    candidates = pdf[storable & ~pdf["_outlier"].astype(bool)]
-    if len(candidates):
-        if state.exists:
-            first = pd.Timestamp(state.get[0])
-        else:
-            first = candidates["LOADED_AT"].min()
-            state.update((first.to_pydatetime(),))
-        chosen = candidates[candidates["LOADED_AT"] == first]
-        if len(chosen):
-            yield chosen.assign(status="publish")[["status"] + _ROW_COLUMNS]
-
-
-def gated_stream(stream: DataFrame, scored_orders: DataFrame, profile) -> DataFrame:
-    rows = unscored_detractors(stream, scored_orders, profile, keep=("LOADED_AT",))
-    phrases = list(profile.outlier_phrases)
-    normalised = normalize_for_profile(F.col("COMMENTS"), profile)
-    rows = rows.withColumn("_outlier", normalised.isin(phrases) if phrases else F.lit(False))
-    # Rows without an order are only rejected; grouped by survey, they do not all meet in one task.
-    return rows.withColumn("_group", F.coalesce("ORDER_ID", "SURVEY_ID")).groupBy("_group").applyInPandasWithState(
-        _earliest_per_order, GATE_SCHEMA, GATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    spark = candidates.sparkSession
+    first = candidates.groupBy("ORDER_ID").agg(F.min("LOADED_AT").alias("LOADED_AT"))
+    if storage.exists(spark, folder):
+        earlier = spark.read.schema(FIRST_ANSWERS).parquet(folder).where(F.col("batch") < batch_id)
+        first = first.join(earlier, "ORDER_ID", "left_anti")
+    first.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    known = spark.read.schema(FIRST_ANSWERS).parquet(folder).where(F.col("batch") <= batch_id)
+    return candidates.join(known.drop("batch"), ["ORDER_ID", "LOADED_AT"], "left_semi")
 
 
-def _publish_micro_batch(store: PredictionStore, model, tag: str, stream_id: str):
+def _publish_micro_batch(store: PredictionStore, model, tag: str, stream_id: str, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, run_id = batch.sparkSession, f"{stream_id}-{batch_id}"
         rejected = f"{store.run_dir(run_id)}/rejected"
         batch = batch.persist()
         try:
             if not storage.exists(spark, f"{rejected}/_SUCCESS"):
-                batch.where(F.col("status") == "rejected").drop("status").write.mode("overwrite").parquet(rejected)
+                pub.rejected(batch).drop("_outlier").write.mode("overwrite").parquet(rejected)
 
             def rows() -> DataFrame:
-                publish = store.unpublished(batch.where(F.col("status") == "publish").drop("status"), stream_id)
+                candidates = batch.where(pub.storable(batch) & ~F.col("_outlier")).drop("_outlier")
+                publish = store.unpublished(first_answers(candidates, f"{checkpoint}/first_answers", batch_id), stream_id)
                 second = F.date_trunc("second", F.col("LOADED_AT")).cast("timestamp_ntz")
                 return pub.to_prediction_rows(pub.classify_batch(publish, model), None, tag, audit_ts=second)
 
@@ -171,10 +131,12 @@ def start_scoring(
 ):
     """Start continuous scoring into the store's table; returns the StreamingQuery."""
     orders = scored_orders_snapshot(spark, store.read(spark), checkpoint)
-    gated = gated_stream(stream, orders, model.profile)
+    phrases = list(model.profile.outlier_phrases)
+    rows = unscored_detractors(stream, orders, model.profile, keep=("LOADED_AT",)).withColumn(
+        "_outlier", normalize_for_profile(F.col("COMMENTS"), model.profile).isin(phrases) if phrases else F.lit(False))
     stream_id = pub.run_id("stream", checkpoint=checkpoint, profile=model.profile.name)
     writer = (
-        gated.writeStream.foreachBatch(_publish_micro_batch(store, model, tag, stream_id))
+        rows.writeStream.foreachBatch(_publish_micro_batch(store, model, tag, stream_id, checkpoint))
         .option("checkpointLocation", f"{checkpoint}/scoring").outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -11,6 +11,7 @@ from reasonscope.plans import backfill as backfill_ops
 from reasonscope.plans import publish as pub
 from reasonscope.sources import storage
 from reasonscope.sources import tables as tbl
+from reasonscope.streaming.detractors import first_answers
 
 from helpers import Rows
 
@@ -201,3 +202,19 @@ def test_a_large_day_is_written_by_several_tasks(spark, sf001):
         spark.conf.set(size, before)
     assert len(store.appended(spark).inputFiles()) > 1
     assert store.appended(spark).count() == one_day.count()
+
+
+def test_first_answers_hold_across_micro_batches(spark, tmp_path):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "ORDER_ID long, LOADED_AT string, SURVEY_ID long").withColumn(
+            "LOADED_AT", F.col("LOADED_AT").cast("timestamp_ntz"))
+
+    def kept(rows, number):
+        return sorted(r["SURVEY_ID"] for r in first_answers(rows, f"{tmp_path}/first", number).collect())
+
+    early = batch((1, "2024-03-01 10:00:00.000002", 1), (1, "2024-03-01 10:00:00.000001", 2), (1, "2024-03-01 10:00:00.000001", 3), (2, "2024-03-02", 4))
+    late = batch((1, "2024-03-01 10:00:00.000001", 5), (1, "2024-02-01", 6), (2, "2024-03-03", 7), (3, "2024-03-03", 8))
+    assert kept(early, 0) == [2, 3, 4]
+    assert kept(late, 1) == [5, 8]
+    assert kept(late, 1) == [5, 8]  # stopped and replayed
+    assert kept(early, 0) == [2, 3, 4]
