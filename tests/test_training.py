@@ -303,3 +303,11 @@ def test_saved_rows_leave_no_shuffle_files(spark):
     rows = save_rows(spark.range(1000).repartition(7).groupBy((F.col("id") % 10).alias("k")).count())
     assert not shuffle_files() - before
     assert sorted(map(tuple, rows.collect())) == [(k, 100) for k in range(10)]
+
+
+def test_training_rows_are_not_kept_on_disk_twice(spark):
+    rows = spark.createDataFrame([(1, 0, [0], [1.0]), (2, 1, [1], [1.0])], "row_id long, y int, idx array<int>, val array<double>")
+    objective = linear.LinearObjective(rows, 2, 1)
+    level = objective.features.storageLevel
+    objective.close()
+    assert level.useMemory and not level.useDisk
