@@ -32,19 +32,26 @@ def encode_labels(df: DataFrame, label_col: str = "categories", code_col: str =
     return df.join(F.broadcast(coded), label_col)
 
 
-def build_training_set(labelled: DataFrame, profile) -> DataFrame:
-    """row_id, COMMENTS, categories, y, COMMENTS_PREPROCESADOS (lazy)."""
+def prepared_comments(labelled: DataFrame, profile) -> DataFrame:
+    """row_id, COMMENTS, categories, COMMENTS_PREPROCESADOS: the training set before its labels are coded.
+
+    Coding the labels reads all comments once more, which jobs that need no codes can spare.
+    """
     label_col = profile.label_column
     rows = spread(exclude_labels(labelled, label_col, profile.excluded_labels).where(
         F.col("COMMENTS").isNotNull()
     ))
-    prepared = rows.select(
+    return rows.select(
         F.col("LABEL_ID").alias("row_id"),
         F.col("COMMENTS"),
         F.col(label_col).alias("categories"),
         normalize_for_profile(F.col("COMMENTS"), profile).alias("COMMENTS_PREPROCESADOS"),
     ).where(F.col("COMMENTS_PREPROCESADOS") != "")
-    coded = encode_labels(prepared)
+
+
+def build_training_set(labelled: DataFrame, profile) -> DataFrame:
+    """row_id, COMMENTS, categories, y, COMMENTS_PREPROCESADOS (lazy)."""
+    coded = encode_labels(prepared_comments(labelled, profile))
     return coded.select("row_id", "COMMENTS", "categories", "y", "COMMENTS_PREPROCESADOS")
 
 

@@ -91,3 +91,12 @@ def test_incomplete_model_is_never_used(spark, models):
     assert models.current(spark) == "stored"
     with pytest.raises(model_ops.ModelFormatError):
         models.undo(spark)
+
+
+def test_comments_without_label_codes_are_read_once(spark, sf001, monkeypatch):
+    given = []
+    monkeypatch.setattr(catalog.tuning, "tune_swap_limits", lambda spark, comments, store: given.append(comments))
+    catalog.tune_swap_rules(spark, sf001)
+    assert given[0]._jdf.queryExecution().executedPlan().toString().count("Scan parquet") == 1
+    columns, coded = ("row_id", "categories", "COMMENTS_PREPROCESADOS"), catalog.training_set(spark, sf001)
+    assert sorted(given[0].select(*columns).collect()) == sorted(coded.select(*columns).collect())
